@@ -9,20 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of the HyperLogLog++ sketch; 1% keeps
-# almost every estimate well inside a 5% band.
-DISTINCT_RSD = 0.01
+# Log2 of the HLL sketch's register count: 2**14 registers give a relative
+# standard error near 0.8%, and small days are counted exactly in the
+# sketch's coupon-list mode.
+HLL_LG_K = 14
 
 # Accuracy of the Greenwald-Khanna quantile summary: the rank error is at
 # most n / accuracy, i.e. 0.1% of a title's ratings.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_raters_daily(valid: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact row count and approximate distinct raters per UTC day."""
+def daily_rater_sketches(valid: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per UTC day: exact row count and an HLL sketch of its raters.
+
+    The sketches are binary and mergeable (``hll_union_agg``), so weekly or
+    monthly distinct counts can be rolled up from stored daily rows.
+    """
     return (valid.groupBy(F.to_date("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_ratings"),
-                 F.approx_count_distinct("userId", rsd).cast("double").alias("approx_users")))
+                 F.hll_sketch_agg("userId", lg_k).alias("raters")))
+
+
+def approx_distinct_raters_daily(valid: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Exact row count and approximate distinct raters per UTC day."""
+    return daily_rater_sketches(valid, lg_k).select(
+        "day", "n_ratings", F.hll_sketch_estimate("raters").cast("double").alias("approx_users"))
 
 
 def approx_rating_quantiles_by_movie(valid: DataFrame,
