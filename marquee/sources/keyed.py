@@ -1,0 +1,92 @@
+"""Keyed upserts into a Parquet table, for streaming sinks.
+
+A keyed table is Parquet partitioned by ``bucket = pmod(xxhash64(keys), n)``.
+An upsert rewrites only the buckets its rows touch: the touched buckets are
+read (partition pruning keeps the rest unread), rows whose key appears in the
+update are replaced, and the buckets are written back with dynamic partition
+overwrite. The merged rows are checkpointed to the shared checkpoint folder
+first, so the rewrite never reads the files it replaces.
+
+Upserts are idempotent: applying the same update twice leaves the same
+table, which makes replayed micro-batches harmless. With a table format
+that has MERGE (for example Delta Lake), the same contract maps to one MERGE
+statement.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.session import ensure_checkpoint_dir
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 16
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")) or (
+        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+
+
+def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The table's rows without the bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+           buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace every row whose key appears in ``updates`` and insert the rest.
+
+    All existing rows of a key are replaced by all update rows of that key,
+    so a key can hold several rows (for example every session of a user).
+    """
+    ensure_checkpoint_dir(spark)
+    new = with_bucket(updates, keys, buckets)
+    if _exists(spark, path):
+        old = spark.read.parquet(path)
+        touched = new.select(BUCKET).distinct()
+        kept = (old.join(touched, BUCKET, "left_semi")
+                .join(new.select(*keys).distinct(), keys, "left_anti"))
+        merged = kept.unionByName(new.select(*old.columns))
+    else:
+        merged = new
+    merged = merged.checkpoint(eager=True)
+    (merged.repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+
+
+def merge_max(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+              order: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Upsert keeping, per key, the row that is greatest by ``order``.
+
+    Existing rows of touched keys compete with the update rows; the winner
+    by ``order`` (compared as a struct, left to right) stays. Replaying an
+    update changes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    cols = updates.columns
+    if _exists(spark, path):
+        old = spark.read.parquet(path)
+        touched_keys = updates.select(*keys).distinct()
+        touched = with_bucket(touched_keys, keys, buckets).select(BUCKET).distinct()
+        current = (old.join(touched, BUCKET, "left_semi").join(touched_keys, keys, "left_semi")
+                   .select(*cols))
+        candidates = current.unionByName(updates.select(*cols))
+    else:
+        candidates = updates
+    others = [c for c in cols if c not in keys]
+    winners = (candidates.groupBy(*keys)
+               .agg(F.max(F.struct(*[F.col(c) for c in order],
+                                   *[F.col(c).alias(f"_v_{c}") for c in others
+                                     if c not in order])).alias("_w"))
+               .select(*keys, *[F.col(f"_w.{c}").alias(c) if c in order
+                                else F.col(f"_w._v_{c}").alias(c) for c in others]))
+    upsert(spark, winners.select(*cols), path, keys, buckets)

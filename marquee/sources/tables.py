@@ -52,9 +52,14 @@ def film_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a stream of its Parquet files, in file order."""
+    """Read a stored table as a stream of Parquet files landing in its folder.
+
+    Files named ``<name>.parquet`` or ``<name>-<part>.parquet`` are picked up
+    oldest first; each new file is read once.
+    """
     configure(spark)
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = spark.readStream.schema(schemas.TABLES[name]) \
+        .option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(folder.rstrip("/"))
