@@ -19,8 +19,12 @@ def format_rating_time(c: Column | str) -> Column:
 
 
 def format_rating_value(c: Column | str) -> Column:
-    """Render a rating with exactly one decimal place, e.g. ``4.0``."""
-    return F.format_string("%.1f", F.col(c) if isinstance(c, str) else c)
+    """Render a rating with exactly one decimal place, e.g. ``4.0``; NULL stays NULL.
+
+    The value is rounded half-even first, so an off-scale ``4.25`` reads ``4.2``.
+    """
+    r = F.col(c) if isinstance(c, str) else c
+    return F.when(r.isNotNull(), F.format_string("%.1f", F.bround(r, 1)))
 
 
 def format_rec_label(title: Column | str, score: Column | str) -> Column:
