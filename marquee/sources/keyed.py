@@ -55,11 +55,12 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
         touched = new.select(BUCKET).distinct()
         kept = (old.join(touched, BUCKET, "left_semi")
                 .join(new.select(*keys).distinct(), keys, "left_anti"))
-        merged = kept.unionByName(new.select(*old.columns))
+        merged = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
     else:
         merged = new
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition(BUCKET).write.mode("overwrite")
+    # Range partitioning by (bucket, key) sizes write tasks evenly and keeps
+    # each task to one or two bucket folders, however large a bucket grows.
+    (merged.repartitionByRange(BUCKET, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 
