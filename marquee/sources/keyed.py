@@ -41,15 +41,27 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
+def read_for_keys(spark: SparkSession, path: str, wanted: DataFrame, bucket_keys: list[str],
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rows whose ``bucket_keys`` appear in ``wanted``, reading only their buckets."""
+    touched = with_bucket(wanted.select(*bucket_keys).distinct(), bucket_keys, buckets) \
+        .select(BUCKET).distinct()
+    return (spark.read.parquet(path).join(touched, BUCKET, "left_semi")
+            .join(wanted.select(*bucket_keys).distinct(), bucket_keys, "left_semi")
+            .drop(BUCKET))
+
+
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-           buckets: int = DEFAULT_BUCKETS) -> None:
+           buckets: int = DEFAULT_BUCKETS, bucket_keys: list[str] | None = None) -> None:
     """Replace every row whose key appears in ``updates`` and insert the rest.
 
     All existing rows of a key are replaced by all update rows of that key,
     so a key can hold several rows (for example every session of a user).
+    ``bucket_keys`` (a prefix of the key, by default the whole key) decides
+    the bucket, so all rows sharing it can be read back from one bucket.
     """
     ensure_checkpoint_dir(spark)
-    new = with_bucket(updates, keys, buckets)
+    new = with_bucket(updates, bucket_keys or keys, buckets)
     if _exists(spark, path):
         old = spark.read.parquet(path)
         touched = new.select(BUCKET).distinct()
