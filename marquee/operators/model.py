@@ -34,8 +34,18 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
     return als
 
 
+def default_blocks(ratings: DataFrame) -> int:
+    """User and item block count: the cluster's parallelism, at least Spark's 10."""
+    return max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_factor_model(ratings: DataFrame, **params) -> ALSModel:
-    """Fit on (userId, movieId, rating); repeats count as separate ratings."""
+    """Fit on (userId, movieId, rating); repeats count as separate ratings.
+
+    Block counts follow the cluster's parallelism unless given, so each
+    half-step's shuffle spreads over every executor.
+    """
+    params.setdefault("num_blocks", default_blocks(ratings))
     return als_estimator(**params).fit(ratings.select("userId", "movieId", "rating"))
 
 
@@ -84,40 +94,48 @@ def _rank_rows(df: DataFrame, k: int) -> DataFrame:
     return df.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
 
 
-def recommend_unwatched(model: ALSModel, seen: DataFrame, k: int = 10) -> DataFrame:
+def recommend_unwatched(model: ALSModel, seen: DataFrame, k: int = 10,
+                        extra: int | None = None) -> DataFrame:
     """Each trained user's k best trained titles that the user has not rated.
 
-    Filtering a top-k list leaves fewer than k, so each user needs a list of
-    k plus their number of seen trained titles. Fetching that many for
-    everyone would size every heap by the heaviest account, so users are
-    grouped by the next power of two of their seen count and each group is
-    ranked with its own list length (a handful of groups, each scored once).
-    Seen titles are then removed with an anti join and the rest re-ranked.
-    Returns (userId, movieId, score, pos).
+    Filtering a top-k list leaves fewer than k, so this runs in two phases.
+
+    1. One ranking pass fetches ``k + extra`` titles for every user and drops
+       seen ones. A user with at least k unseen titles left is exact: any
+       unseen title outside the list scores below all of it.
+    2. The remaining users (heavy raters) need k plus their number of seen
+       trained titles. Sizing every heap by the heaviest account would be
+       wasteful, so they are grouped by the next power of two of their seen
+       count and each group is ranked with its own list length.
+
+    Returns (userId, movieId, score, pos), pos from 1.
     """
+    extra = 2 * k if extra is None else extra
     items = model.itemFactors.select(F.col("id").alias("movieId"))
     n_items = items.count()
     seen_pairs = seen.select("userId", "movieId").distinct()
     users = model.userFactors.select(F.col("id").alias("userId"))
-    seen_trained = (seen_pairs.join(items, "movieId", "left_semi")
+    first_size = min(n_items, k + extra)
+    first = (flatten_recs(model.recommendForAllUsers(first_size)).drop("pos")
+             .join(seen_pairs, ["userId", "movieId"], "left_anti")).persist()
+    if first_size == n_items:
+        return _rank_rows(first, k).select("userId", "movieId", "score", "pos")
+    enough = first.groupBy("userId").agg(F.count(F.lit(1)).alias("n")) \
+        .where(F.col("n") >= k).select("userId")
+    done = first.join(enough, "userId", "left_semi")
+    pending = users.join(enough, "userId", "left_anti")
+    seen_trained = (seen_pairs.join(pending, "userId", "left_semi")
+                    .join(items, "movieId", "left_semi")
                     .groupBy("userId").agg(F.count(F.lit(1)).alias("n_seen")))
     fetch = F.least(F.lit(n_items), F.lit(k) + F.pow(F.lit(2), F.ceil(F.log2(
         F.greatest(F.col("n_seen"), F.lit(1))))).cast("long"))
-    grouped = (users.join(seen_trained, "userId", "left").fillna(0, ["n_seen"])
-               .withColumn("fetch", F.when(F.col("n_seen") == 0, F.lit(min(k, n_items)))
-                           .otherwise(fetch).cast("int")))
-    grouped = grouped.persist()
+    grouped = (pending.join(seen_trained, "userId", "left").fillna(0, ["n_seen"])
+               .withColumn("fetch", fetch.cast("int"))).persist()
     sizes = sorted(r["fetch"] for r in grouped.select("fetch").distinct().collect())
-    parts = []
+    candidates = done
     for size in sizes:
         subset = grouped.where(F.col("fetch") == size).select("userId")
-        parts.append(flatten_recs(model.recommendForUserSubset(subset, size)))
-    if not parts:
-        return users.select("userId", F.lit(None).cast("int").alias("movieId"),
-                            F.lit(None).cast("float").alias("score"),
-                            F.lit(None).cast("int").alias("pos")).limit(0)
-    candidates = parts[0]
-    for part in parts[1:]:
-        candidates = candidates.unionByName(part)
-    unseen = candidates.drop("pos").join(seen_pairs, ["userId", "movieId"], "left_anti")
-    return _rank_rows(unseen, k).select("userId", "movieId", "score", "pos")
+        part = flatten_recs(model.recommendForUserSubset(subset, size)).drop("pos")
+        candidates = candidates.unionByName(
+            part.join(seen_pairs, ["userId", "movieId"], "left_anti"))
+    return _rank_rows(candidates, k).select("userId", "movieId", "score", "pos")
