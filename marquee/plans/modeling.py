@@ -21,6 +21,7 @@ from marquee.plans.cleaning import accepted_lines, valid_history
 from marquee.session import ensure_checkpoint_dir
 from marquee.sources import files, tables
 from marquee.sources.store import Store, new_store
+from marquee.streaming import ingest
 
 SNAPSHOT_COLUMNS = ["movieId", "userId", "score", "title", "genres"]
 TUNING_RANKS = (5, 10, 20)
@@ -198,6 +199,18 @@ def retrain_after_stream(spark: SparkSession, tables_dir: str,
                             st)
 
 
+def retrain_from_store(spark: SparkSession, store: Store, catalog: DataFrame) -> DataFrame:
+    """Retrain on the store's ratings table (bulk load plus streamed batches).
+
+    This is the scheduled retrain: whatever the ingest stream appended is in
+    the table, so users first seen in the stream get recommendations here.
+    """
+    ensure_checkpoint_dir(spark)
+    fitted = model.fit_factor_model(cleaning.valid_ratings(ingest.ratings_table(spark, store)))
+    model.save_model(fitted, store.model)
+    return publish_snapshot(spark, snapshot_rows(fitted, catalog), store)
+
+
 def rec_history_changes(spark: SparkSession, tables_dir: str,
                         store: Store | None = None) -> DataFrame:
     """Compare the two latest published runs user by user.

@@ -24,6 +24,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Streaming state lives in RocksDB, so keyed state (one entry per title, day
+# or de-duplication key) spills to local disk instead of the executor heap.
+# It applies to new checkpoints; an existing checkpoint keeps its provider.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "marquee", extra: dict | None = None) -> SparkSession:
@@ -32,7 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
+    for key, value in {**SESSION_DEFAULTS, **STATE_STORE, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     configure(spark)

@@ -123,3 +123,68 @@ def test_catalog_copy_replaces(spark, sf001, tmp_path):
     a = loading.catalog_reporting_copy(spark, sf001, store).count()
     b = loading.catalog_reporting_copy(spark, sf001, store).count()
     assert a == b == spark.read.parquet(os.path.join(sf001, "film_catalog.parquet")).count()
+
+
+def test_streamed_new_user_reaches_next_snapshot(spark, sf001, tmp_path):
+    from marquee.plans import modeling
+    from marquee.sources import tables
+
+    store = open_store(str(tmp_path / "store"))
+    loading.bootstrap_ratings_store(spark, sf001, store)
+    before = {r.userId for r in files.parquet_parts_scan(spark, store.snapshot)
+              .select("userId").distinct().collect()}
+    streaming_jobs.ingest_rating_stream(spark, sf001, store)
+    new_users = (ingest.streamed_ratings(spark, store).select("userId").distinct()
+                 .where(~F.col("userId").isin(list(before))))
+    catalog = tables.film_catalog(spark, sf001)
+    after = modeling.retrain_from_store(spark, store, catalog)
+    assert new_users.count() > 0
+    reached = new_users.join(after.select("userId").distinct(), "userId", "left_semi").count()
+    assert reached > 0
+
+
+def test_refresh_changes_only_batch_users(spark, sf001, tmp_path):
+    from marquee.operators import cleaning, model
+    from marquee.plans.cleaning import valid_history
+    from marquee.plans.modeling import snapshot_rows
+    from marquee.sources import tables
+    from marquee.streaming import refresh
+
+    store = open_store(str(tmp_path / "store"))
+    history = tables.rating_history(spark, sf001)
+    ingest._overwrite_partition(history.selectExpr("CAST(userId AS INT) userId",
+                                                   "CAST(movieId AS INT) movieId",
+                                                   "rating", "timestamp"),
+                                store.ratings, ingest.BOOTSTRAP_BATCH)
+    catalog = tables.film_catalog(spark, sf001)
+    fitted = model.fit_factor_model(valid_history(spark, sf001))
+    model.save_model(fitted, store.model)
+    refresh.seed_live_snapshot(spark, snapshot_rows(fitted, catalog), store)
+    before = refresh.read_live_snapshot(spark, store).toPandas()
+    lines = spark.read.parquet(os.path.join(sf001, "rating_submissions.parquet")).limit(40)
+    batch_users = {r.userId for r in cleaning.accepted_submissions(lines)
+                   .select("userId").distinct().collect()}
+    refresh.refresh_batch(lines, 0, store, catalog)
+    after = refresh.read_live_snapshot(spark, store).toPandas()
+    key = ["userId", "movieId"]
+    untouched_before = before[~before.userId.isin(batch_users)].sort_values(key)
+    untouched_after = after[~after.userId.isin(batch_users)].sort_values(key)
+    assert untouched_before.reset_index(drop=True).equals(untouched_after.reset_index(drop=True))
+    assert after.groupby("userId").size().max() <= 10
+    assert set(after.userId) >= set(before.userId)
+
+
+def test_current_ratings_merge_replay_is_a_no_op(spark, sf001, tmp_path):
+    from marquee.plans.cleaning import valid_history
+    from marquee.streaming import state_tables
+
+    path = str(tmp_path / "current")
+    state_tables.seed_current_ratings(spark, valid_history(spark, sf001), path)
+    lines = spark.read.parquet(os.path.join(sf001, "rating_submissions.parquet"))
+    state_tables.merge_current_batch(lines, path)
+    once = state_tables.read_current_ratings(spark, path)
+    once_rows = sorted(map(tuple, once.collect()), key=str)
+    state_tables.merge_current_batch(lines, path)
+    twice_rows = sorted(map(tuple, state_tables.read_current_ratings(spark, path).collect()),
+                        key=str)
+    assert once_rows == twice_rows
