@@ -48,8 +48,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job needs (UTC calendar, AQE)."""
-    for key, value in SESSION_DEFAULTS.items():
+    """Apply the runtime settings every job needs (UTC calendar, AQE, state store)."""
+    for key, value in {**SESSION_DEFAULTS, **STATE_STORE}.items():
         spark.conf.set(key, value)
     return spark
 

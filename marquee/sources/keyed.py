@@ -24,7 +24,7 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -62,7 +62,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     """
     ensure_checkpoint_dir(spark)
     new = with_bucket(updates, bucket_keys or keys, buckets)
-    if _exists(spark, path):
+    if exists(spark, path):
         old = spark.read.parquet(path)
         touched = new.select(BUCKET).distinct()
         kept = (old.join(touched, BUCKET, "left_semi")
@@ -86,7 +86,7 @@ def merge_max(spark: SparkSession, updates: DataFrame, path: str, keys: list[str
     """
     ensure_checkpoint_dir(spark)
     cols = updates.columns
-    if _exists(spark, path):
+    if exists(spark, path):
         old = spark.read.parquet(path)
         touched_keys = updates.select(*keys).distinct()
         touched = with_bucket(touched_keys, keys, buckets).select(BUCKET).distinct()

@@ -48,9 +48,43 @@ def monitor_by_rating_day(lines: DataFrame) -> DataFrame:
             .groupBy(F.window("timestamp", "1 day").alias("w"))
             .agg(F.count(F.when(~F.col("late"), F.lit(1))).alias("n_ratings"),
                  F.avg(F.when(~F.col("late"), F.col("rating"))).alias("mean_rating"),
-                 F.count(F.when(F.col("late"), F.lit(1))).alias("n_late"))
+                 F.count(F.when(F.col("late"), F.lit(1))).alias("n_late"),
+                 F.max("landed_at").alias("last_landed"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "n_ratings", "mean_rating", "n_late"))
+                    "n_ratings", "mean_rating", "n_late", "last_landed"))
+
+
+MONITOR_COLUMNS = ["window_start", "window_end", "n_ratings", "mean_rating", "n_late"]
+
+
+def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
+    """Upsert changed days, then append days whose on-time window has closed.
+
+    A day's on-time lines land at most seven days after it ends, so once the
+    latest landing seen passes that point its on-time count and mean are
+    final; the day is appended to the closed-days table exactly once (an
+    anti join against what is there makes replays harmless). Late lines keep
+    counting in ``n_late`` of the current table.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed.upsert(spark, batch, daily_path, ["window_start"], buckets)
+        daily = keyed.read_keyed(spark, daily_path)
+        horizon = daily.select(F.max("last_landed")).scalar()
+        closed = daily.where(F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") <= horizon)
+        if keyed.exists(spark, closed_path):
+            closed = closed.join(spark.read.parquet(closed_path).select("window_start"),
+                                 "window_start", "left_anti")
+        (closed.select(*MONITOR_COLUMNS[:4]).write.mode("append").parquet(closed_path))
+    return sink
+
+
+def run_daily_monitor(aggregated: DataFrame, daily_path: str, closed_path: str,
+                      checkpoint: str, buckets: int = keyed.DEFAULT_BUCKETS):
+    """Keep the per-day monitor current and emit each closed day once."""
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(
+        _monitor_sink(daily_path, closed_path, buckets))
+    return run_available(writer, checkpoint)
 
 
 def running_stats_by_title(lines: DataFrame) -> DataFrame:

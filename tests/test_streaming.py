@@ -188,3 +188,18 @@ def test_current_ratings_merge_replay_is_a_no_op(spark, sf001, tmp_path):
     twice_rows = sorted(map(tuple, state_tables.read_current_ratings(spark, path).collect()),
                         key=str)
     assert once_rows == twice_rows
+
+
+def test_monitor_emits_each_closed_day_once(spark, split_tables, tmp_path):
+    store = open_store(str(tmp_path / "store"))
+    daily = streaming_jobs.ratings_monitor_stream(spark, split_tables, store,
+                                                  max_files_per_trigger=1)
+    closed = spark.read.parquet(store.table("ratings_monitor_closed"))
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+    horizon = spark.read.parquet(os.path.join(split_tables, "rating_submissions-0003.parquet")) \
+        .agg(F.max("landed_at")).first()[0]
+    on_time = daily.select("window_start", "n_ratings", "mean_rating")
+    joined = closed.join(on_time, "window_start")
+    assert joined.count() == closed.count()
+    assert joined.where((closed.n_ratings != on_time.n_ratings)).count() == 0
+    assert closed.agg(F.max("window_end")).first()[0] <= horizon
