@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.parse import TIME_FORMAT
@@ -46,3 +48,13 @@ def is_train(user: Column | str = "userId", movie: Column | str = "movieId",
              seed: int = SPLIT_SEED, cutoff: str = TRAIN_CUTOFF) -> Column:
     """True for the training side of the reproducible 80/20 pair split."""
     return split_hash(user, movie, seed) < F.lit(cutoff)
+
+
+def stamp_run_time(df: DataFrame, name: str, at: dt.datetime | None = None) -> DataFrame:
+    """Add one run timestamp to every row.
+
+    With ``at`` the value is a literal, so several writes of one run share
+    it exactly; without it, ``current_timestamp()`` is fixed once per query.
+    """
+    value = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    return df.withColumn(name, value)

@@ -87,6 +87,26 @@ def split_by_hash(valid: DataFrame, seed: int = 42) -> DataFrame:
     return valid.withColumn("is_train", train_side("userId", "movieId", seed))
 
 
+def train_test_split(valid: DataFrame, weights: tuple[float, float] = (0.8, 0.2),
+                     seed: int = 42, method: str = "hash") -> tuple[DataFrame, DataFrame]:
+    """Split rows into (train, test).
+
+    ``method="hash"`` keeps every row of a (user, title) pair together and
+    depends only on the values and seed (the training share is fixed at
+    about 80% by the hash cut-off). ``method="random"`` uses a seeded
+    ``randomSplit`` with ``weights``; its sides depend on the input's
+    partitioning.
+    """
+    if method == "hash":
+        flagged = split_by_hash(valid, seed)
+        return (flagged.where("is_train").drop("is_train"),
+                flagged.where(~F.col("is_train")).drop("is_train"))
+    if method == "random":
+        train, test = valid.randomSplit(list(weights), seed=seed)
+        return train, test
+    raise ValueError(f"unknown split method: {method}")
+
+
 def combined_ratings(valid_history: DataFrame, accepted_stream: DataFrame) -> DataFrame:
     """Union of valid history and accepted streamed ratings, with a source label."""
     return (valid_history.select(*RATING_COLUMNS).withColumn("source", F.lit("history"))

@@ -22,6 +22,15 @@ def top_k_per_group(df: DataFrame, group: str | list[str], order: list[Column],
             .withColumn(pos_col, F.col(pos_col).cast("int")))
 
 
+def preview(df: DataFrame, n: int, order_by: list[Column] | None = None) -> DataFrame:
+    """The first n rows; repeatable when ``order_by`` breaks every tie.
+
+    With an order this runs as a per-partition top-n and a merge of at most
+    n rows per partition; without one it is any n rows.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def title_mean_scores(valid: DataFrame) -> DataFrame:
     """Each title's mean valid rating, a simple popularity-style score."""
     return valid.groupBy("movieId").agg(F.avg("rating").alias("score"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, features
+from marquee.operators import cleaning, features, ranking
 from marquee.plans.sql_common import (ACCEPTED_SUBMISSIONS, CURRENT_RATINGS,
                                       PARSED_SUBMISSIONS, SPLIT_RATINGS, VALID_RATINGS)
 from marquee.session import new_run_dir
@@ -142,7 +142,7 @@ GROUP BY movieId
 def ratings_preview(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The n most recent valid ratings in a repeatable order, numbered from 1."""
     order = [F.col("timestamp").desc(), F.col("userId"), F.col("movieId"), F.col("rating")]
-    top = valid_history(spark, tables_dir).orderBy(*order).limit(n)
+    top = ranking.preview(valid_history(spark, tables_dir), n, order)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"),
                       "userId", "movieId", "rating", "timestamp")
 

@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.format import is_train
+from marquee.functions.format import is_train, stamp_run_time
 from marquee.operators import cleaning, metrics, model, ranking
 from marquee.plans.cleaning import accepted_lines, valid_history
 from marquee.session import ensure_checkpoint_dir
@@ -83,9 +83,8 @@ def append_rec_history(spark: SparkSession, snapshot: DataFrame, store: Store,
     The rows are the snapshot as published (read back), never a second
     ranking. The history is partitioned by run time and only ever appended.
     """
-    stamp = at or run_time()
-    (snapshot.withColumn("prediction_timestamp", F.lit(stamp).cast("timestamp"))
-     .write.mode("append").parquet(store.rec_history))
+    stamped = stamp_run_time(snapshot, "prediction_timestamp", at or run_time())
+    stamped.write.mode("append").parquet(store.rec_history)
     return spark.read.parquet(store.rec_history)
 
 
@@ -106,16 +105,11 @@ def evaluate_and_log(spark: SparkSession, tables_dir: str, store: Store | None =
     ``method="hash"`` uses the partitioning-independent pair hash.
     """
     st = _store(spark, store, "evaluate")
-    valid = valid_history(spark, tables_dir)
-    if method == "hash":
-        flagged = cleaning.split_by_hash(valid, seed)
-        train, test = flagged.where("is_train"), flagged.where(~F.col("is_train"))
-    else:
-        train, test = valid.randomSplit([0.8, 0.2], seed=seed)
+    train, test = cleaning.train_test_split(valid_history(spark, tables_dir), (0.8, 0.2),
+                                            seed, method)
     fitted = model.fit_factor_model(train, seed=seed)
     scored = model.score_pairs(fitted, test)
-    row = metrics.rmse(scored).select(
-        "rmse", F.lit(run_time()).cast("timestamp").alias("evaluation_time"))
+    row = stamp_run_time(metrics.rmse(scored).select("rmse"), "evaluation_time", run_time())
     row.write.mode("append").parquet(st.evaluation_log)
     return spark.read.parquet(st.evaluation_log)
 
