@@ -17,13 +17,14 @@ WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL
   AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 """
 
-# Unicode white space as an RE2 character class.
-_WS = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
-       r"\x{202F}\x{205F}\x{3000}]")
+# Unicode white space (the same characters as the Spark-side class) as an
+# RE2 character class.
+WHITE_SPACE_RE2 = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+                   r"\x{202F}\x{205F}\x{3000}]")
 
 
 def _trim(col: str) -> str:
-    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({col}, '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g')"
 
 
 # Submission lines with parsed fields and the first failed check.

@@ -152,7 +152,7 @@ def test_refresh_changes_only_batch_users(spark, sf001, tmp_path):
 
     store = open_store(str(tmp_path / "store"))
     history = tables.rating_history(spark, sf001)
-    ingest._overwrite_partition(history.selectExpr("CAST(userId AS INT) userId",
+    ingest.overwrite_batch_partition(history.selectExpr("CAST(userId AS INT) userId",
                                                    "CAST(movieId AS INT) movieId",
                                                    "rating", "timestamp"),
                                 store.ratings, ingest.BOOTSTRAP_BATCH)
