@@ -97,21 +97,35 @@ def publish_and_record(spark: SparkSession, tables_dir: str,
     return history.select(*SNAPSHOT_COLUMNS, "prediction_timestamp")
 
 
-def evaluate_and_log(spark: SparkSession, tables_dir: str, store: Store | None = None,
-                     method: str = "random", seed: int = model.SEED) -> DataFrame:
-    """Hold out a fifth, fit on the rest, append (rmse, evaluation_time) to the log.
+def evaluate_on(spark: SparkSession, valid: DataFrame, store: Store, method: str = "random",
+                seed: int = model.SEED) -> DataFrame:
+    """Hold out a fifth of ``valid``, fit on the rest, append (rmse, evaluation_time).
 
     ``method="random"`` splits rows with ``randomSplit`` (seeded);
-    ``method="hash"`` uses the partitioning-independent pair hash.
+    ``method="hash"`` uses the partitioning-independent pair hash. Returns
+    the evaluation log read back.
     """
-    st = _store(spark, store, "evaluate")
-    train, test = cleaning.train_test_split(valid_history(spark, tables_dir), (0.8, 0.2),
-                                            seed, method)
+    train, test = cleaning.train_test_split(valid, (0.8, 0.2), seed, method)
     fitted = model.fit_factor_model(train, seed=seed)
     scored = model.score_pairs(fitted, test)
     row = stamp_run_time(metrics.rmse(scored).select("rmse"), "evaluation_time", run_time())
-    row.write.mode("append").parquet(st.evaluation_log)
-    return spark.read.parquet(st.evaluation_log)
+    row.write.mode("append").parquet(store.evaluation_log)
+    return spark.read.parquet(store.evaluation_log)
+
+
+def evaluate_and_log(spark: SparkSession, tables_dir: str, store: Store | None = None,
+                     method: str = "random", seed: int = model.SEED) -> DataFrame:
+    """Evaluate on the valid rating history and append to the evaluation log."""
+    st = _store(spark, store, "evaluate")
+    return evaluate_on(spark, valid_history(spark, tables_dir), st, method, seed)
+
+
+def evaluate_from_store(spark: SparkSession, store: Store, method: str = "random",
+                        seed: int = model.SEED) -> DataFrame:
+    """Evaluate on the store's ratings table (bulk load plus streamed rows)."""
+    ensure_checkpoint_dir(spark)
+    return evaluate_on(spark, cleaning.valid_ratings(ingest.ratings_table(spark, store)), store,
+                       method, seed)
 
 
 def _hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
