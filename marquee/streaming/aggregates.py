@@ -24,7 +24,13 @@ LATE_AFTER = "7 days"
 
 def _upsert_sink(path: str, keys: list[str], buckets: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(batch.sparkSession, batch, path, keys, buckets)
+        # The upsert reads its input more than once; materialise the
+        # micro-batch so the stateful aggregation runs once per batch.
+        rows = batch.persist()
+        try:
+            keyed.upsert(batch.sparkSession, rows, path, keys, buckets)
+        finally:
+            rows.unpersist()
     return sink
 
 
@@ -68,7 +74,11 @@ def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keyed.upsert(spark, batch, daily_path, ["window_start"], buckets)
+        rows = batch.persist()
+        try:
+            keyed.upsert(spark, rows, daily_path, ["window_start"], buckets)
+        finally:
+            rows.unpersist()
         daily = keyed.read_keyed(spark, daily_path)
         horizon = daily.select(F.max("last_landed")).scalar()
         closed = daily.where(F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") <= horizon)
