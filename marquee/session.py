@@ -48,9 +48,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job needs (UTC calendar, AQE, state store)."""
-    for key, value in {**SESSION_DEFAULTS, **STATE_STORE}.items():
+    """Apply the runtime settings every job needs (UTC calendar, AQE, state store).
+
+    A state store provider the application set when it built its session is
+    kept; otherwise new streaming queries use RocksDB.
+    """
+    for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    launch_conf = spark.sparkContext.getConf()
+    for key, value in STATE_STORE.items():
+        if not launch_conf.contains(key):
+            spark.conf.set(key, value)
     return spark
 
 

@@ -70,9 +70,9 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
         merged = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
     else:
         merged = new
-    # Range partitioning by (bucket, key) sizes write tasks evenly and keeps
-    # each task to one or two bucket folders, however large a bucket grows.
-    (merged.repartitionByRange(BUCKET, *keys).write.mode("overwrite")
+    # One write task per bucket (AQE may pack small buckets together), so each
+    # bucket folder gets one file; size buckets to a few hundred MB.
+    (merged.repartition(BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
 
 

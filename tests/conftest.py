@@ -16,8 +16,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # The in-memory state store keeps these small streams fast; the
+    # library's default (RocksDB) runs in the entry-point tests.
+    hdfs_store = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     session = build_session("local[4]", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.sql.streaming.stateStore.providerClass": hdfs_store})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
