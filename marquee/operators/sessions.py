@@ -1,16 +1,20 @@
 """Rating sessions: runs of a user's ratings with no gap over a threshold.
 
 Sessionising with one window over each user would put a bulk account's
-entire history into one task. Instead it runs in two stages:
+entire history into one task. Instead it runs in stages:
 
-1. Per (user, UTC day), consecutive ratings more than ``gap`` apart start a
-   new fragment; each fragment is reduced to (start, end, count, sum).
-2. Per user, fragments (at most a few per active day) are chained the same
+0. Lines with the same user and second are pre-aggregated into one row
+   (count, sum) by a map-side aggregate, so a burst of identical times is
+   one row.
+1. Per (user, UTC hour), consecutive times more than ``gap`` apart start a
+   new fragment; each fragment is reduced to (start, end, count, sum). A
+   window group holds at most 3,600 distinct seconds.
+2. Per user, fragments (a few per active hour at most) are chained the same
    way: a fragment starting more than ``gap`` after the previous one's end
    starts a new session.
 
-A session crossing midnight is split in stage 1 and rejoined in stage 2, so
-the result equals sessionising all lines at once.
+A session crossing an hour boundary is split in stage 1 and rejoined in
+stage 2, so the result equals sessionising all lines at once.
 """
 
 from __future__ import annotations
@@ -21,19 +25,24 @@ from pyspark.sql import functions as F
 GAP_SECONDS = 30 * 60
 
 
+def chunk_of(ts: F.Column) -> F.Column:
+    """The UTC hour a time falls in, the unit of stage 1."""
+    return F.date_trunc("hour", ts)
+
+
 def session_fragments(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Stage 1: (userId, day, start, end, n, total) per run within a day."""
-    t = F.col("timestamp").cast("long")
-    day = F.to_date("timestamp")
-    w = Window.partitionBy("userId", "day").orderBy("ts")
-    marked = (lines.select("userId", day.alias("day"), t.alias("ts"), "rating")
-              .withColumn("new", F.when(F.col("ts") - F.lag("ts").over(w) <= gap_seconds, 0)
-                          .otherwise(1)))
+    """Stages 0-1: (userId, chunk, start, end, n, total) per run within an hour."""
+    seconds = (lines.groupBy("userId", F.col("timestamp").cast("long").alias("ts"))
+               .agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
+               .withColumn("chunk", chunk_of(F.timestamp_seconds("ts"))))
+    w = Window.partitionBy("userId", "chunk").orderBy("ts")
+    marked = seconds.withColumn(
+        "new", F.when(F.col("ts") - F.lag("ts").over(w) <= gap_seconds, 0).otherwise(1))
     numbered = marked.withColumn(
         "frag", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("userId", "day", "frag")
+    return (numbered.groupBy("userId", "chunk", "frag")
             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
-                 F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+                 F.sum("c").alias("n"), F.sum("s").alias("total"))
             .drop("frag"))
 
 
