@@ -2,18 +2,23 @@
 
 Spark ML's ALS has no incremental fit, so between full retrains the saved
 title factors are held fixed and only the users of each micro-batch are
-re-solved from their full history: for user u with ratings r on titles with
-factors Y (n ratings), minimise ||r - Y x||^2 + reg * n * ||x||^2 with x >= 0,
-the same per-user problem ALS solves in its user half-step.
-
-* The normal equations (Y^T Y, Y^T r, n) are sums over the user's ratings,
-  computed by one grouped aggregate with map-side partial aggregation, so a
-  user holding a large share of rows is reduced before the shuffle.
-* The small (rank x rank) problems are solved in ``mapInPandas`` by
-  projected coordinate descent, one Arrow batch of users at a time.
-* The new user vectors are scored against all title factors by Spark ML's
-  blocked top-k (the saved title factors plus the new user factors are
-  loaded as a model), and the users' snapshot rows are replaced.
+re-solved: for user u with ratings r on titles with factors Y (n ratings),
+minimise ||r - Y x||^2 + reg * n * ||x||^2 with x >= 0, the same per-user
+problem ALS solves in its user half-step.
+
+With Y fixed, the problem depends on the ratings only through sums: n,
+Y^T Y and Y^T r. So nothing rescans a user's history:
+
+* When a model is published, every user's sums over the history are
+  computed once (a grouped aggregate with map-side partial aggregation, so a
+  heavy account is reduced before the shuffle) into a user-bucketed table.
+* A streaming aggregation keeps each user's sums over streamed ratings in
+  the state store; each micro-batch emits the users it changed.
+* For those users only, history sums (read from their buckets) and stream
+  sums are added, the small (rank x rank) problems are solved in
+  ``mapInPandas`` by projected coordinate descent, the new vectors are
+  scored against all title factors by Spark ML's blocked top-k, and the
+  users' snapshot rows are replaced.
 
 Titles first seen in the stream wait for the next full retrain.
 """
@@ -31,22 +36,42 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning, model, ranking
 from marquee.sources import keyed
 from marquee.sources.store import Store
-from marquee.streaming import ingest
 from marquee.streaming.sources import run_available
 
 SNAPSHOT_KEYS = ["userId"]
 
 
-def normal_equations(ratings: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
-    """Per user: n, the upper triangle of Y^T Y and Y^T r, as double columns."""
+def equation_terms(ratings: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
+    """Per rating: userId and its terms of Y^T Y (upper triangle) and Y^T r.
+
+    Ratings of titles without factors drop out (inner join).
+    """
     f = F.col("features")
     rated = ratings.select("userId", "movieId", "rating").join(
         item_factors.select(F.col("id").alias("movieId"), "features"), "movieId")
     terms = {f"a_{i}_{j}": f[i] * f[j] for i in range(rank) for j in range(i, rank)}
     terms.update({f"b_{i}": F.col("rating") * f[i] for i in range(rank)})
-    return (rated.select("userId", *[e.cast("double").alias(n) for n, e in terms.items()])
-            .groupBy("userId")
-            .agg(F.count(F.lit(1)).alias("n"), *[F.sum(n).alias(n) for n in terms]))
+    return rated.select("userId", *[e.cast("double").alias(n) for n, e in terms.items()])
+
+
+def _sums(terms: DataFrame, count: F.Column):
+    names = [c for c in terms.columns if c != "userId"]
+    return terms.groupBy("userId").agg(count.alias("n"), *[F.sum(c).alias(c) for c in names])
+
+
+def normal_equations(ratings: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
+    """Per user: n, the upper triangle of Y^T Y and Y^T r, as double columns."""
+    return _sums(equation_terms(ratings, item_factors, rank), F.count(F.lit(1)))
+
+
+def add_equations(*parts: DataFrame) -> DataFrame:
+    """Add per-user sums from several sources (history, stream)."""
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part.select(*union.columns))
+    names = [c for c in union.columns if c not in ("userId", "n")]
+    return union.groupBy("userId").agg(F.sum("n").alias("n"),
+                                       *[F.sum(c).alias(c) for c in names])
 
 
 def solve_nonnegative(a: np.ndarray, b: np.ndarray, tol: float = 1e-12,
@@ -102,44 +127,59 @@ def model_with_users(spark: SparkSession, saved_model: str, users: DataFrame,
     return ALSModel.load(path)
 
 
-def refreshed_rows(spark: SparkSession, store: Store, users: DataFrame, catalog: DataFrame,
-                   batch_id: int, k: int = 10) -> DataFrame:
-    """Recompute the given users' top k from their full valid history."""
+USER_EQUATIONS = "user_equations"
+LIVE_SNAPSHOT = "live_snapshot"
+
+
+def seed_user_equations(spark: SparkSession, valid: DataFrame, store: Store) -> None:
+    """Store every user's history sums for the saved model's title factors."""
     saved = model.load_model(store.model)
-    history = cleaning.valid_ratings(ingest.ratings_table(spark, store)) \
-        .join(users, "userId", "left_semi")
-    vectors = solve_user_factors(history, saved.itemFactors, saved.rank,
-                                 reg_param=model.REG_PARAM)
-    scoring = model_with_users(spark, store.model, vectors,
-                               store.table(f"refresh_models/batch_{batch_id}"))
-    flat = model.flatten_recs(scoring.recommendForAllUsers(k)).drop("pos")
-    return ranking.enrich_with_catalog(flat, catalog).select(
-        "movieId", "userId", "score", "title", "genres")
+    keyed.upsert(spark, normal_equations(valid, saved.itemFactors, saved.rank),
+                 store.table(USER_EQUATIONS), SNAPSHOT_KEYS)
 
 
 def seed_live_snapshot(spark: SparkSession, rows: DataFrame, store: Store) -> None:
-    keyed.upsert(spark, rows, store.table("live_snapshot"), SNAPSHOT_KEYS)
+    keyed.upsert(spark, rows, store.table(LIVE_SNAPSHOT), SNAPSHOT_KEYS)
+
 
+def stream_equations(lines: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
+    """Streaming per-user sums over accepted lines (update-mode aggregation)."""
+    accepted = cleaning.accepted_submissions(lines)
+    return _sums(equation_terms(accepted, item_factors, rank), F.count(F.lit(1)))
 
-def refresh_batch(batch: DataFrame, batch_id: int, store: Store, catalog: DataFrame) -> None:
-    """Ingest one batch, then replace the snapshot rows of its users."""
-    spark = batch.sparkSession
-    ingest.write_batch(batch, batch_id, store, jdbc_table=None)
-    users = (cleaning.accepted_submissions(batch).select("userId").distinct()).persist()
+
+def refresh_users(stream_sums: DataFrame, batch_id: int, store: Store, catalog: DataFrame,
+                  k: int = 10, reg_param: float = model.REG_PARAM) -> None:
+    """Re-solve and re-rank the users whose stream sums changed."""
+    spark = stream_sums.sparkSession
+    changed = stream_sums.persist()
     try:
-        rows = refreshed_rows(spark, store, users, catalog, batch_id)
-        keyed.upsert(spark, rows, store.table("live_snapshot"), SNAPSHOT_KEYS)
+        saved = model.load_model(store.model)
+        history = keyed.read_for_keys(spark, store.table(USER_EQUATIONS),
+                                      changed.select("userId"), SNAPSHOT_KEYS)
+        totals = add_equations(changed, history)
+        vectors = totals.mapInPandas(_solver(saved.rank, reg_param),
+                                     "id int, features array<float>")
+        scoring = model_with_users(spark, store.model, vectors,
+                                   store.table(f"refresh_models/batch_{batch_id}"))
+        flat = model.flatten_recs(scoring.recommendForAllUsers(k)).drop("pos")
+        rows = ranking.enrich_with_catalog(flat, catalog).select(
+            "movieId", "userId", "score", "title", "genres")
+        keyed.upsert(spark, rows, store.table(LIVE_SNAPSHOT), SNAPSHOT_KEYS)
     finally:
-        users.unpersist()
+        changed.unpersist()
 
 
 def refresh_stream(lines: DataFrame, store: Store, catalog: DataFrame,
                    checkpoint_name: str = "refresh"):
-    writer = lines.writeStream.foreachBatch(
-        lambda df, bid: refresh_batch(df, bid, store, catalog))
+    """Keep stream sums in state and refresh changed users every micro-batch."""
+    saved = model.load_model(store.model)
+    sums = stream_equations(lines, saved.itemFactors, saved.rank)
+    writer = sums.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: refresh_users(df, bid, store, catalog))
     return run_available(writer, store.checkpoint(checkpoint_name))
 
 
 def read_live_snapshot(spark: SparkSession, store: Store) -> DataFrame:
-    return keyed.read_keyed(spark, store.table("live_snapshot")).select(
+    return keyed.read_keyed(spark, store.table(LIVE_SNAPSHOT)).select(
         "movieId", "userId", "score", "title", "genres")

@@ -149,22 +149,23 @@ def test_refresh_changes_only_batch_users(spark, sf001, tmp_path):
     from marquee.plans.modeling import snapshot_rows
     from marquee.sources import tables
     from marquee.streaming import refresh
+    from marquee.streaming.sources import landed_lines
 
     store = open_store(str(tmp_path / "store"))
-    history = tables.rating_history(spark, sf001)
-    ingest.overwrite_batch_partition(history.selectExpr("CAST(userId AS INT) userId",
-                                                   "CAST(movieId AS INT) movieId",
-                                                   "rating", "timestamp"),
-                                store.ratings, ingest.BOOTSTRAP_BATCH)
     catalog = tables.film_catalog(spark, sf001)
-    fitted = model.fit_factor_model(valid_history(spark, sf001))
+    valid = valid_history(spark, sf001)
+    fitted = model.fit_factor_model(valid)
     model.save_model(fitted, store.model)
     refresh.seed_live_snapshot(spark, snapshot_rows(fitted, catalog), store)
+    refresh.seed_user_equations(spark, valid, store)
     before = refresh.read_live_snapshot(spark, store).toPandas()
+    inbox = tmp_path / "landed"
+    inbox.mkdir()
     lines = spark.read.parquet(os.path.join(sf001, "rating_submissions.parquet")).limit(40)
+    lines.toPandas().to_parquet(inbox / "rating_submissions.parquet")
     batch_users = {r.userId for r in cleaning.accepted_submissions(lines)
                    .select("userId").distinct().collect()}
-    refresh.refresh_batch(lines, 0, store, catalog)
+    refresh.refresh_stream(landed_lines(spark, str(inbox)), store, catalog)
     after = refresh.read_live_snapshot(spark, store).toPandas()
     key = ["userId", "movieId"]
     untouched_before = before[~before.userId.isin(batch_users)].sort_values(key)
@@ -172,6 +173,30 @@ def test_refresh_changes_only_batch_users(spark, sf001, tmp_path):
     assert untouched_before.reset_index(drop=True).equals(untouched_after.reset_index(drop=True))
     assert after.groupby("userId").size().max() <= 10
     assert set(after.userId) >= set(before.userId)
+    changed = after[after.userId.isin(batch_users)]
+    assert len(changed) > 0
+
+
+def test_history_and_stream_sums_add_up(spark, sf001):
+    import numpy as np
+
+    from marquee.operators import cleaning, model
+    from marquee.plans.cleaning import valid_history
+    from marquee.streaming import refresh
+
+    valid = valid_history(spark, sf001)
+    fitted = model.fit_factor_model(valid)
+    stream = cleaning.accepted_submissions(
+        spark.read.parquet(os.path.join(sf001, "rating_submissions.parquet"))) \
+        .select(*cleaning.RATING_COLUMNS)
+    items, rank = fitted.itemFactors, fitted.rank
+    parts = refresh.add_equations(refresh.normal_equations(valid, items, rank),
+                                  refresh.normal_equations(stream, items, rank)).toPandas()
+    whole = refresh.normal_equations(valid.unionByName(stream), items, rank).toPandas()
+    parts = parts.sort_values("userId").reset_index(drop=True)
+    whole = whole.sort_values("userId").reset_index(drop=True)[parts.columns]
+    assert (parts.userId.values == whole.userId.values).all()
+    assert np.allclose(parts.drop(columns="userId").values, whole.drop(columns="userId").values)
 
 
 def test_current_ratings_merge_replay_is_a_no_op(spark, sf001, tmp_path):
