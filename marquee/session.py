@@ -65,15 +65,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it. Otherwise a new
-    scratch folder is created and registered, which is only suitable for
-    single-machine runs.
+    Uses ``spark.checkpoint.dir`` when the cluster sets it. In local mode a
+    new scratch folder is created and registered instead; on a cluster an
+    unset setting is an error, since executors cannot share a local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="marquee-")
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

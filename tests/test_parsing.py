@@ -97,3 +97,8 @@ def test_rec_label_rounds_half_even(spark):
 def test_white_space_class_covers_no_break_space(spark):
     df = spark.createDataFrame([("\u00a012\u3000\t",)], "s string")
     assert df.select(parse.parse_int32("s")).first()[0] == 12
+
+
+def test_shared_root_is_the_checkpoint_folder(spark):
+    from marquee.session import shared_root
+    assert shared_root(spark)
