@@ -9,7 +9,7 @@ first, so the rewrite never reads the files it replaces.
 
 Upserts are idempotent: applying the same update twice leaves the same
 table, which makes replayed micro-batches harmless. With a table format
-that has MERGE (for example Delta Lake), the same contract maps to one MERGE
+that has MERGE (for example Delta Lake), the same operation maps to one MERGE
 statement.
 """
 

@@ -9,7 +9,7 @@ import pytest
 from marquee.operators import cleaning
 from marquee.plans import cleaning as cleaning_jobs
 from marquee.plans import evaluation, monitoring, patterns, reports
-from oracle import assert_matches
+from sql_reference import assert_matches
 
 T = dt.datetime
 

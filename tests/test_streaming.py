@@ -13,7 +13,7 @@ from marquee.sources import files, jdbc
 from marquee.sources.store import open_store
 from marquee.streaming import ingest
 from marquee.streaming.sources import inbox_lines
-from oracle import assert_matches
+from sql_reference import assert_matches
 
 STREAM_JOBS = ["ingest_rating_stream", "ratings_monitor_stream", "stream_dedupe_submissions",
                "stream_movie_running_stats", "stream_reject_report", "rating_sessions",
