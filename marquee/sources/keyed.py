@@ -51,6 +51,20 @@ def read_for_keys(spark: SparkSession, path: str, wanted: DataFrame, bucket_keys
             .drop(BUCKET))
 
 
+def _rewrite_buckets(spark: SparkSession, rows: DataFrame, path: str, reads_table: bool) -> None:
+    """Write ``rows`` (with a bucket column) over the buckets they cover.
+
+    When the rows were computed from the table itself they are checkpointed
+    first, so the rewrite never reads the files it replaces.
+    """
+    if reads_table:
+        rows = rows.checkpoint(eager=True)
+    # One write task per bucket (AQE may pack small buckets together), so each
+    # bucket folder gets one file; size buckets to a few hundred MB.
+    (rows.repartition(BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+
+
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
            buckets: int = DEFAULT_BUCKETS, bucket_keys: list[str] | None = None) -> None:
     """Replace every row whose key appears in ``updates`` and insert the rest.
@@ -62,44 +76,42 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     """
     ensure_checkpoint_dir(spark)
     new = with_bucket(updates, bucket_keys or keys, buckets)
-    if exists(spark, path):
-        old = spark.read.parquet(path)
-        touched = new.select(BUCKET).distinct()
-        kept = (old.join(touched, BUCKET, "left_semi")
-                .join(new.select(*keys).distinct(), keys, "left_anti"))
-        merged = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
-    else:
-        merged = new
-    # One write task per bucket (AQE may pack small buckets together), so each
-    # bucket folder gets one file; size buckets to a few hundred MB.
-    (merged.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    if not exists(spark, path):
+        _rewrite_buckets(spark, new, path, reads_table=False)
+        return
+    old = spark.read.parquet(path)
+    touched = new.select(BUCKET).distinct()
+    kept = (old.join(touched, BUCKET, "left_semi")
+            .join(new.select(*keys).distinct(), keys, "left_anti"))
+    _rewrite_buckets(spark, kept.unionByName(new.select(*old.columns)), path, reads_table=True)
 
 
 def merge_max(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
               order: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Upsert keeping, per key, the row that is greatest by ``order``.
 
-    Existing rows of touched keys compete with the update rows; the winner
-    by ``order`` (compared as a struct, left to right) stays. Replaying an
-    update changes nothing.
+    The touched buckets' rows and the update rows are grouped by key in one
+    pass and the greatest row by ``order`` (compared as a struct, left to
+    right) is kept; that is the buckets' new content. Replaying an update
+    changes nothing.
     """
     ensure_checkpoint_dir(spark)
     cols = updates.columns
-    if exists(spark, path):
+    new = with_bucket(updates, keys, buckets)
+    table_exists = exists(spark, path)
+    if table_exists:
         old = spark.read.parquet(path)
-        touched_keys = updates.select(*keys).distinct()
-        touched = with_bucket(touched_keys, keys, buckets).select(BUCKET).distinct()
-        current = (old.join(touched, BUCKET, "left_semi").join(touched_keys, keys, "left_semi")
-                   .select(*cols))
-        candidates = current.unionByName(updates.select(*cols))
+        touched = new.select(BUCKET).distinct()
+        candidates = (old.join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
+                      .unionByName(new.select(*cols, BUCKET)))
     else:
-        candidates = updates
-    others = [c for c in cols if c not in keys]
-    winners = (candidates.groupBy(*keys)
-               .agg(F.max(F.struct(*[F.col(c) for c in order],
-                                   *[F.col(c).alias(f"_v_{c}") for c in others
-                                     if c not in order])).alias("_w"))
-               .select(*keys, *[F.col(f"_w.{c}").alias(c) if c in order
-                                else F.col(f"_w._v_{c}").alias(c) for c in others]))
-    upsert(spark, winners.select(*cols), path, keys, buckets)
+        candidates = new
+    others = [c for c in cols if c not in keys and c not in order]
+    best = F.max(F.struct(*[F.col(c) for c in order],
+                          *[F.col(c).alias(f"_v_{c}") for c in others],
+                          F.col(BUCKET).alias("_bucket"))).alias("_w")
+    winners = candidates.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_w.{c}").alias(c) if c in order else F.col(f"_w._v_{c}").alias(c)
+                 for c in cols if c not in keys],
+        F.col("_w._bucket").alias(BUCKET))
+    _rewrite_buckets(spark, winners.select(*cols, BUCKET), path, reads_table=table_exists)
