@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 GAP_SECONDS = 30 * 60
 
+SESSION_SCHEMA = ("userId INT, session_start TIMESTAMP, session_end TIMESTAMP, "
+                  "n_ratings BIGINT, mean_rating DOUBLE")
+
 
 def chunk_of(ts: F.Column) -> F.Column:
     """The UTC hour a time falls in, the unit of stage 1."""

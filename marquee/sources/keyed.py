@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.session import ensure_checkpoint_dir
 
@@ -25,25 +26,38 @@ DEFAULT_BUCKETS = 16
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True once the table holds data (at least one bucket folder)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+    if not fs.exists(hpath):
+        return False
+    return any(status.getPath().getName().startswith(f"{BUCKET}=")
+               for status in fs.listStatus(hpath))
 
 
 def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows without the bucket column."""
+def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The table's rows without the bucket column.
+
+    A table that has received no rows yet reads as empty with ``schema``.
+    """
+    if schema is not None and not exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 
 def read_for_keys(spark: SparkSession, path: str, wanted: DataFrame, bucket_keys: list[str],
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Rows whose ``bucket_keys`` appear in ``wanted``, reading only their buckets."""
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+    """Rows whose ``bucket_keys`` appear in ``wanted``, reading only their buckets.
+
+    Returns None when the table holds no data yet.
+    """
+    if not exists(spark, path):
+        return None
     touched = with_bucket(wanted.select(*bucket_keys).distinct(), bucket_keys, buckets) \
         .select(BUCKET).distinct()
     return (spark.read.parquet(path).join(touched, BUCKET, "left_semi")
@@ -75,6 +89,8 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     the bucket, so all rows sharing it can be read back from one bucket.
     """
     ensure_checkpoint_dir(spark)
+    if not updates.take(1):
+        return
     new = with_bucket(updates, bucket_keys or keys, buckets)
     if not exists(spark, path):
         _rewrite_buckets(spark, new, path, reads_table=False)
@@ -96,6 +112,8 @@ def merge_max(spark: SparkSession, updates: DataFrame, path: str, keys: list[str
     changes nothing.
     """
     ensure_checkpoint_dir(spark)
+    if not updates.take(1):
+        return
     cols = updates.columns
     new = with_bucket(updates, keys, buckets)
     table_exists = exists(spark, path)

@@ -63,6 +63,15 @@ def monitor_by_rating_day(lines: DataFrame) -> DataFrame:
 MONITOR_COLUMNS = ["window_start", "window_end", "n_ratings", "mean_rating", "n_late"]
 
 
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    """True when an append-only Parquet folder has at least one data file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(
+        s.getPath().getName().endswith(".parquet") for s in fs.listStatus(hpath))
+
+
 def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
     """Upsert changed days, then append days whose on-time window has closed.
 
@@ -79,10 +88,12 @@ def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
             keyed.upsert(spark, rows, daily_path, ["window_start"], buckets)
         finally:
             rows.unpersist()
+        if not keyed.exists(spark, daily_path):
+            return
         daily = keyed.read_keyed(spark, daily_path)
         horizon = daily.select(F.max("last_landed")).scalar()
         closed = daily.where(F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") <= horizon)
-        if keyed.exists(spark, closed_path):
+        if _has_rows(spark, closed_path):
             closed = closed.join(spark.read.parquet(closed_path).select("window_start"),
                                  "window_start", "left_anti")
         (closed.select(*MONITOR_COLUMNS[:4]).write.mode("append").parquet(closed_path))
@@ -133,5 +144,5 @@ def first_landed_copies(lines: DataFrame) -> DataFrame:
                     F.col("f.landed_at").alias("landed_at")))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return keyed.read_keyed(spark, path)
+def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    return keyed.read_keyed(spark, path, schema)

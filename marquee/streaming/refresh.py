@@ -154,10 +154,12 @@ def refresh_users(stream_sums: DataFrame, batch_id: int, store: Store, catalog:
     spark = stream_sums.sparkSession
     changed = stream_sums.persist()
     try:
+        if not changed.take(1):
+            return
         saved = model.load_model(store.model)
         history = keyed.read_for_keys(spark, store.table(USER_EQUATIONS),
                                       changed.select("userId"), SNAPSHOT_KEYS)
-        totals = add_equations(changed, history)
+        totals = add_equations(changed, history) if history is not None else changed
         vectors = totals.mapInPandas(_solver(saved.rank, reg_param),
                                      "id int, features array<float>")
         scoring = model_with_users(spark, store.model, vectors,

@@ -228,3 +228,29 @@ def test_monitor_emits_each_closed_day_once(spark, split_tables, tmp_path):
     assert joined.count() == closed.count()
     assert joined.where((closed.n_ratings != on_time.n_ratings)).count() == 0
     assert closed.agg(F.max("window_end")).first()[0] <= horizon
+
+
+def test_streams_without_matching_lines_give_empty_tables(spark, sf001, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in os.listdir(sf001):
+        if name != "rating_submissions.parquet":
+            os.symlink(os.path.join(sf001, name), folder / name)
+    import pyarrow as pa
+
+    table = pq.read_table(os.path.join(sf001, "rating_submissions.parquet"))
+    # Two landed files: one with only a made-up rejected line, one with nothing.
+    first = table.slice(0, 1)
+    bad = first.set_column(first.schema.get_field_index("userId"), "userId",
+                           pa.array(["x"], pa.string()))
+    pq.write_table(bad, folder / "rating_submissions-0000.parquet")
+    pq.write_table(table.slice(0, 0), folder / "rating_submissions-0001.parquet")
+    for name in ["stream_movie_running_stats", "ratings_monitor_stream",
+                 "stream_dedupe_submissions", "rating_sessions", "ingest_rating_stream"]:
+        store = open_store(str(tmp_path / name))
+        out = getattr(streaming_jobs, name)(spark, str(folder), store, max_files_per_trigger=1)
+        assert out.count() == 0
+    store = open_store(str(tmp_path / "rejects"))
+    rejects = streaming_jobs.stream_reject_report(spark, str(folder), store,
+                                                  max_files_per_trigger=1)
+    assert [tuple(r)[1:] for r in rejects.collect()] == [("bad_user", 1)]
