@@ -1,7 +1,7 @@
 """Command line for the service's scheduled jobs.
 
     python -m marquee bootstrap --tables DIR --store ROOT
-    python -m marquee ingest    --tables DIR --store ROOT [--inbox DIR]
+    python -m marquee ingest    --tables DIR --store ROOT [--inbox DIR] [--max-files N]
     python -m marquee evaluate  --tables DIR --store ROOT
     python -m marquee retrain   --tables DIR --store ROOT
     python -m marquee report NAME --tables DIR --out PATH
@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--store", required=True)
         if command == "ingest":
             p.add_argument("--inbox", help="read header CSV files from this inbox instead")
+            p.add_argument("--max-files", type=int, default=None,
+                           help="landed files per micro-batch (bounds batch size)")
     p = sub.add_parser("report")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -60,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "bootstrap":
         bootstrap_ratings_store(spark, args.tables, store)
     elif args.command == "ingest":
-        lines = inbox_lines(spark, args.inbox) if args.inbox else landed_lines(spark, args.tables)
+        lines = (inbox_lines(spark, args.inbox, args.max_files) if args.inbox
+                 else landed_lines(spark, args.tables, args.max_files))
         ingest.ingest_stream(lines, store)
     elif args.command == "evaluate":
         modeling.evaluate_from_store(spark, store)
