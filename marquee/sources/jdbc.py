@@ -31,8 +31,22 @@ def embedded_derby(path: str) -> JdbcTarget:
                       {"driver": DERBY_DRIVER, "pushDownPredicate": "false"})
 
 
+def _route_derby_log(spark: SparkSession, target: JdbcTarget) -> None:
+    """Send embedded Derby's log next to its database, not the working folder.
+
+    Derby reads the setting once, when it first starts in the JVM.
+    """
+    if not target.url.startswith("jdbc:derby:"):
+        return
+    system = spark.sparkContext._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        folder = target.url.removeprefix("jdbc:derby:").split(";")[0]
+        system.setProperty("derby.stream.error.file", f"{folder}-derby.log")
+
+
 def jdbc_overwrite(df: DataFrame, target: JdbcTarget, table: str) -> None:
     """Drop, recreate and fill a table."""
+    _route_derby_log(df.sparkSession, target)
     df.write.jdbc(target.url, table, "overwrite", target.props())
 
 
@@ -43,6 +57,7 @@ def jdbc_bulk_reload(df: DataFrame, target: JdbcTarget, table: str, partitions:
     ``truncate`` keeps the table (types, indexes, grants) instead of dropping
     it; ``partitions`` writers each insert ``batch_size`` rows per round trip.
     """
+    _route_derby_log(df.sparkSession, target)
     (df.repartition(partitions).write.option("truncate", "true")
      .option("batchsize", batch_size).option("numPartitions", partitions)
      .jdbc(target.url, table, "overwrite", target.props()))
@@ -50,6 +65,7 @@ def jdbc_bulk_reload(df: DataFrame, target: JdbcTarget, table: str, partitions:
 
 def jdbc_append(df: DataFrame, target: JdbcTarget, table: str) -> None:
     """Append rows, creating the table if needed."""
+    _route_derby_log(df.sparkSession, target)
     df.write.jdbc(target.url, table, "append", target.props())
 
 
@@ -63,6 +79,7 @@ def jdbc_execute(spark: SparkSession, target: JdbcTarget, statement: str) -> Non
     Goes through the JVM's ``DriverManager``; used for small maintenance
     statements, never for moving rows.
     """
+    _route_derby_log(spark, target)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in target.properties.items():
@@ -81,6 +98,7 @@ def jdbc_execute(spark: SparkSession, target: JdbcTarget, statement: str) -> Non
 
 
 def jdbc_table_exists(spark: SparkSession, target: JdbcTarget, table: str) -> bool:
+    _route_derby_log(spark, target)
     jvm = spark.sparkContext._jvm
     driver = target.properties.get("driver")
     if driver:
