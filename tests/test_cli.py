@@ -27,3 +27,25 @@ def test_report_by_name(spark, sf001, tmp_path):
     main(["report", "top_raters", "--tables", sf001, "--out", out])
     assert spark.read.parquet(out).count() == 20
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_ingest_from_inbox_one_file_per_batch(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from marquee.sources import files
+    from marquee.streaming import ingest
+
+    inbox = str(tmp_path / "inbox")
+    # Made-up submissions, written as two separate drops into the inbox.
+    rows = spark.createDataFrame([(1, 10, 4.0, "2026-01-01 10:00:00"),
+                                  (2, 20, 5.5, "2026-01-01 11:00:00")],
+                                 "userId int, movieId int, rating double, ts string") \
+        .select("userId", "movieId", "rating", F.to_timestamp("ts").alias("timestamp"))
+    files.submit_ratings(rows.coalesce(1), inbox)
+    files.submit_ratings(rows.coalesce(1), inbox)
+    store = str(tmp_path / "store")
+    main(["ingest", "--tables", sf001, "--store", store, "--inbox", inbox, "--max-files", "1"])
+    st = open_store(store)
+    assert ingest.streamed_ratings(spark, st).count() == 2
+    assert spark.read.parquet(st.quarantine).count() == 2
+    assert spark.read.parquet(st.ratings).select("batch_id").distinct().count() == 2
