@@ -72,6 +72,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def run_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray = EXACT) -> np.ndarray:
+    """Fingerprints of runs of bytes, given in order and without overlap."""
+    code = np.empty(len(start), dtype=np.uint64)
+    at = 0
+    while at < len(start):  # whole runs of about BLOCK_BYTES at a time keep the arrays small
+        to = max(at + 1, int(np.searchsorted(end, start[at] + BLOCK_BYTES, "right")))
+        low, high = start[at], end[to - 1]
+        length = end[at:to] - start[at:to]
+        reach = np.diff(np.append(start[at:to], high))
+        place = np.arange(high - low) - np.repeat(start[at:to] - low, reach)
+        values = table[data[low:high]] * powers(int(reach.max()))[place]
+        values[place >= np.repeat(length, reach)] = 0
+        code[at:to] = np.add.reduceat(values, start[at:to] - low) + length.astype(np.uint64)
+        at = to
+    return mix(code)
+
+
 def spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE,
           table: np.ndarray = EXACT) -> Spans:
     """Maximal runs of bytes that are no separators; no run crosses a row."""
@@ -87,19 +104,7 @@ def spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_
     before = inside[~gap[inside - 1]] - 1
     ends[before] = True
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    code = np.empty(len(start), dtype=np.uint64)
-    at = 0
-    while at < len(start):  # whole runs of about BLOCK_BYTES at a time keep the arrays small
-        to = max(at + 1, int(np.searchsorted(end, start[at] + BLOCK_BYTES, "right")))
-        low, high = start[at], end[to - 1]
-        length = end[at:to] - start[at:to]
-        reach = np.diff(np.append(start[at:to], high))
-        place = np.arange(high - low) - np.repeat(start[at:to] - low, reach)
-        values = table[data[low:high]] * powers(int(reach.max()))[place]
-        values[place >= np.repeat(length, reach)] = 0
-        code[at:to] = np.add.reduceat(values, start[at:to] - low) + length.astype(np.uint64)
-        at = to
-    return Spans(start, end, mix(code), np.searchsorted(start, offsets))
+    return Spans(start, end, run_codes(data, start, end, table), np.searchsorted(start, offsets))
 
 
 def windows(words: Spans, size: int) -> tuple[np.ndarray, np.ndarray]:
