@@ -25,9 +25,9 @@ from marquee.session import ensure_checkpoint_dir
 MOST_EXAMPLES = 20_000
 # Where each measure is cut, as shares of the sample; bad texts sit in the tails.
 CUTS = (0.005, 0.01, 0.02, 0.04, 0.07, *(k / 10 for k in range(1, 10)), 0.93, 0.95, 0.96, 0.97, 0.98, 0.99, 0.995)
-STEPS = 400
-LEARNING_RATE = 0.1
-SHRINK = 1e-4
+STEPS = 1000
+LEARNING_RATE = 0.2
+SHRINK = 1e-5
 GOOD_FROM = 0.3
 
 UPPER, DIGIT = np.zeros(256, bool), np.zeros(256, bool)
