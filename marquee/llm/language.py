@@ -96,11 +96,22 @@ class LanguageModel:
         smooth = table + SMOOTHING
         return np.log(smooth / smooth.sum(axis=0))
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean log frequency of the longest known n-grams of a word."""
-        known = [next((self.gram_place[g] for g in grams if g in self.gram_place), None) for grams in _ngrams(word)]
-        known = [k for k in known if k is not None]
-        return self.grams[known].mean(axis=0) if known else np.zeros(len(self.languages))
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """Mean log frequency of the longest known n-grams of each word."""
+        place, found, size = self.gram_place.get, [], []
+        for word in words:
+            before, word = len(found), f" {word} "
+            for i in range(len(word) - 1):
+                for n in range(LONGEST_NGRAM, 0, -1):
+                    gram = place(word[i:i + n])
+                    if gram is not None:
+                        found.append(gram)
+                        break
+            size.append(len(found) - before)
+        total = np.vstack([np.zeros(len(self.languages)), np.cumsum(self.grams[np.array(found, dtype=np.int64)], axis=0)])
+        size = np.array(size, dtype=np.int64)
+        ends = np.cumsum(size)
+        return (total[ends] - total[ends - size]) / np.maximum(size, 1)[:, None]
 
     def score(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language, and the mean probability that its words give that language."""
@@ -111,10 +122,10 @@ class LanguageModel:
         which = self.slot_word[slot]
         _, at, new = np.unique(words.code[~known], return_index=True, return_inverse=True)
         at, raw = np.flatnonzero(~known)[at], data.tobytes()
-        extra = [self.unseen(raw[a:b].decode("utf-8", "replace"))
-                 for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
+        extra = self.unseen([raw[a:b].decode("utf-8", "replace")
+                             for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)])
         which[~known] = len(self.words) + new
-        logs = np.vstack([self.words, *([np.array(extra)] if extra else [])])
+        logs = np.vstack([self.words, extra])
         share = np.exp(logs - logs.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
         size = np.diff(words.first)

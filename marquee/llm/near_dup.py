@@ -32,8 +32,8 @@ SIMILAR_PERCENT = 85
 # Shingles in one block of a candidate group: 8 bytes each, plus a sketch per text.
 BLOCK_SHINGLES = 1_000_000
 # Pairs whose sketches agree in fewer coordinates are not compared in full. At a
-# similarity of 0.85 this is over six standard deviations below the mean.
-AGREEING = int(0.68 * BINS)
+# similarity of 0.85 this is five standard deviations below the mean.
+AGREEING = int(0.717 * BINS)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,14 +64,16 @@ def _links_in_block(texts: pd.DataFrame, percent: int) -> pd.DataFrame:
         others = others[(others > i)
                         & (np.minimum(size[others], size[i]) * 100 >= percent * np.maximum(size[others], size[i]))]
         agree = (sketch[others] == sketch[i]).sum(axis=1)
-        near = others[agree >= AGREEING][np.argsort(-agree[agree >= AGREEING], kind="stable")]
+        near = others[agree >= AGREEING]
+        if not len(near):
+            continue
         own = code[first[i]:first[i + 1]]
-        for j in near:
-            if root[j] == root[i]:
-                continue
-            place = np.searchsorted(own, code[first[j]:first[j + 1]])
-            common = int((own[np.minimum(place, len(own) - 1)] == code[first[j]:first[j + 1]]).sum())
-            if common * 100 >= percent * (size[i] + size[j] - common):
+        ends = np.cumsum(size[near])
+        theirs = code[np.repeat(first[near] - ends + size[near], size[near]) + np.arange(ends[-1])]
+        place = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+        common = np.add.reduceat(own[place] == theirs, ends - size[near], dtype=np.int64)
+        for j in near[common * 100 >= percent * (size[i] + size[near] - common)]:
+            if root[j] != root[i]:
                 low, high = sorted((root[i], root[j]))
                 root[root == high] = low
     moved = root != np.arange(len(texts))
