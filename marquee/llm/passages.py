@@ -146,7 +146,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     distinct = measured.where(F.size("anchors") > 0).groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("anchors").alias("anchors"))
     anchors = distinct.select("text_key", "copies", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join below deals its rows anew and can split a common anchor.
+    repeated = anchors.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor").checkpoint()
     near = (anchors.join(repeated, "anchor").groupBy("text_key")
             .agg(F.first("copies").alias("copies"), F.collect_set("anchor").alias("anchors"))).checkpoint()
 
