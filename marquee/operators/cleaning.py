@@ -60,16 +60,18 @@ def latest_rating_per_pair(valid: DataFrame) -> DataFrame:
     """One current rating per (userId, movieId).
 
     The latest row wins, ties on time going to the higher rating.
-    ``n_ratings`` counts the pair's rows, repeats included. A hash aggregate
-    with map-side partial aggregation, so a user or title holding a large
-    share of rows is reduced before the shuffle.
+    ``n_ratings`` counts the pair's rows, repeats included. Time and rating are
+    packed into one number (valid ratings are 1 to 10 half stars), so this is a
+    hash aggregate with map-side partial aggregation: a user or title holding
+    a large share of rows is reduced before the shuffle, without a sort.
     """
+    packed = F.unix_micros("timestamp") * 16 + (F.col("rating") * 2).cast("long")
+    half_stars = F.pmod(F.col("_w"), F.lit(16))
     return (valid.groupBy("userId", "movieId")
-            .agg(F.max(F.struct("timestamp", "rating")).alias("_w"),
-                 F.count(F.lit(1)).alias("n_ratings"))
+            .agg(F.max(packed).alias("_w"), F.count(F.lit(1)).alias("n_ratings"))
             .select("userId", "movieId",
-                    F.col("_w.rating").alias("rating"),
-                    F.col("_w.timestamp").alias("timestamp"),
+                    (half_stars / 2).alias("rating"),
+                    F.timestamp_micros(F.shiftright("_w", 4)).alias("timestamp"),
                     "n_ratings"))
 
 

@@ -18,6 +18,8 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
+# User and title blocks of a fit; a model is reproducible only for one count.
+NUM_BLOCKS = 10
 
 
 def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
@@ -34,18 +36,14 @@ def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float =
     return als
 
 
-def default_blocks(ratings: DataFrame) -> int:
-    """User and item block count: the cluster's parallelism, at least Spark's 10."""
-    return max(10, ratings.sparkSession.sparkContext.defaultParallelism)
-
-
 def fit_factor_model(ratings: DataFrame, **params) -> ALSModel:
     """Fit on (userId, movieId, rating); repeats count as separate ratings.
 
-    Block counts follow the cluster's parallelism unless given, so each
-    half-step's shuffle spreads over every executor.
+    The starting vectors depend on the block count, so it is fixed at
+    ``NUM_BLOCKS`` and does not follow the cluster. Give ``num_blocks`` to
+    spread a large fit over more tasks.
     """
-    params.setdefault("num_blocks", default_blocks(ratings))
+    params.setdefault("num_blocks", NUM_BLOCKS)
     return als_estimator(**params).fit(ratings.select("userId", "movieId", "rating"))
 
 
@@ -89,7 +87,8 @@ def flatten_recs(nested: DataFrame) -> DataFrame:
         (F.col("p") + 1).cast("int").alias("pos"))
 
 
-def _rank_rows(df: DataFrame, k: int) -> DataFrame:
+def rank_rows(df: DataFrame, k: int) -> DataFrame:
+    """Each user's k best rows by score, ties to the smaller title id."""
     w = Window.partitionBy("userId").orderBy(F.col("score").desc(), F.col("movieId"))
     return df.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k)
 
@@ -119,7 +118,7 @@ def recommend_unwatched(model: ALSModel, seen: DataFrame, k: int = 10,
     first = (flatten_recs(model.recommendForAllUsers(first_size)).drop("pos")
              .join(seen_pairs, ["userId", "movieId"], "left_anti")).persist()
     if first_size == n_items:
-        return _rank_rows(first, k).select("userId", "movieId", "score", "pos")
+        return rank_rows(first, k).select("userId", "movieId", "score", "pos")
     enough = first.groupBy("userId").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= k).select("userId")
     done = first.join(enough, "userId", "left_semi")
@@ -138,4 +137,4 @@ def recommend_unwatched(model: ALSModel, seen: DataFrame, k: int = 10,
         part = flatten_recs(model.recommendForUserSubset(subset, size)).drop("pos")
         candidates = candidates.unionByName(
             part.join(seen_pairs, ["userId", "movieId"], "left_anti"))
-    return _rank_rows(candidates, k).select("userId", "movieId", "score", "pos")
+    return rank_rows(candidates, k).select("userId", "movieId", "score", "pos")

@@ -42,9 +42,8 @@ def validate_submissions(spark: SparkSession, tables_dir: str,
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     (parsed.withColumn("outcome", outcome)
      .write.mode("overwrite").partitionBy("outcome").parquet(out))
-    accepted = spark.read.parquet(f"{out}/outcome=accepted")
-    rejected = spark.read.parquet(f"{out}/outcome=rejected")
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(*SUBMISSION_COLUMNS)
+    # A declared schema, since one or both outcomes may have no lines.
+    return spark.read.schema(parsed.schema).parquet(out).select(*SUBMISSION_COLUMNS)
 
 
 VALIDATE_SUBMISSIONS_SQL = f"""
@@ -85,7 +84,7 @@ SELECT userId, movieId, rating, "timestamp", 'stream' AS source FROM ({ACCEPTED_
 def cold_start_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users with accepted submissions but no valid history."""
     accepted = accepted_lines(spark, tables_dir)
-    known = valid_history(spark, tables_dir).select("userId")
+    known = valid_history(spark, tables_dir).select("userId").distinct()
     return (accepted.join(known, "userId", "left_anti").groupBy("userId")
             .agg(F.count(F.lit(1)).alias("n_accepted"),
                  F.countDistinct("movieId").alias("n_titles"),

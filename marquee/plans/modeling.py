@@ -24,6 +24,7 @@ from marquee.sources.store import Store, new_store
 from marquee.streaming import ingest
 
 SNAPSHOT_COLUMNS = ["movieId", "userId", "score", "title", "genres"]
+RUN = "run"
 TUNING_RANKS = (5, 10, 20)
 TUNING_REGS = (0.01, 0.1, 1.0)
 
@@ -34,8 +35,8 @@ def _store(spark: SparkSession, store: Store | None, label: str) -> Store:
 
 
 def run_time() -> dt.datetime:
-    """One timestamp for every row a run writes (UTC, whole microseconds)."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """One timestamp for every row a run writes; its zone keeps it right on any driver."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def fit_factor_model(spark: SparkSession, tables_dir: str,
@@ -81,10 +82,12 @@ def append_rec_history(spark: SparkSession, snapshot: DataFrame, store: Store,
     """Append the published snapshot, stamped with one run time, to the history.
 
     The rows are the snapshot as published (read back), never a second
-    ranking. The history is partitioned by run time and only ever appended.
+    ranking. The history is partitioned by run (the run time in microseconds)
+    and only ever appended.
     """
     stamped = stamp_run_time(snapshot, "prediction_timestamp", at or run_time())
-    stamped.write.mode("append").parquet(store.rec_history)
+    (stamped.withColumn(RUN, F.unix_micros("prediction_timestamp"))
+     .write.mode("append").partitionBy(RUN).parquet(store.rec_history))
     return spark.read.parquet(store.rec_history)
 
 
@@ -103,14 +106,15 @@ def evaluate_on(spark: SparkSession, valid: DataFrame, store: Store, method: str
 
     ``method="random"`` splits rows with ``randomSplit`` (seeded);
     ``method="hash"`` uses the partitioning-independent pair hash. Returns
-    the evaluation log read back.
+    this run's row as read back from the evaluation log.
     """
     train, test = cleaning.train_test_split(valid, (0.8, 0.2), seed, method)
     fitted = model.fit_factor_model(train, seed=seed)
     scored = model.score_pairs(fitted, test)
-    row = stamp_run_time(metrics.rmse(scored).select("rmse"), "evaluation_time", run_time())
+    at = run_time()
+    row = stamp_run_time(metrics.rmse(scored).select("rmse"), "evaluation_time", at)
     row.write.mode("append").parquet(store.evaluation_log)
-    return spark.read.parquet(store.evaluation_log)
+    return spark.read.parquet(store.evaluation_log).where(F.col("evaluation_time") == F.lit(at))
 
 
 def evaluate_and_log(spark: SparkSession, tables_dir: str, store: Store | None = None,
@@ -157,8 +161,9 @@ def recommend_for_recent_raters(spark: SparkSession, tables_dir: str) -> DataFra
     raters = accepted_lines(spark, tables_dir).select("userId").distinct()
     targets = raters.join(fitted.userFactors.select(F.col("id").alias("userId")), "userId",
                           "left_semi")
-    return model.flatten_recs(model.recommend_for_users(fitted, targets, 10)) \
-        .select("userId", "movieId", "score", "pos")
+    # A longer list than needed, since Spark ML puts the larger id first on ties.
+    listed = model.flatten_recs(model.recommend_for_users(fitted, targets, 30)).drop("pos")
+    return model.rank_rows(listed, 10).select("userId", "movieId", "score", "pos")
 
 
 def tune_factor_model(spark: SparkSession, tables_dir: str, store: Store | None = None,
@@ -238,18 +243,14 @@ def rec_history_changes(spark: SparkSession, tables_dir: str,
 def compare_latest_runs(history: DataFrame) -> DataFrame:
     """Titles added, dropped and kept per user between the two latest runs.
 
-    The run list is tiny (one row per run), so the two latest run times are
-    found with an ordered limit; the comparison itself is one full outer join
-    on (userId, movieId).
+    The two latest runs are found from the partitions alone, and only they are
+    read; the comparison is one full outer join on (userId, movieId).
     """
-    runs = history.select("prediction_timestamp").distinct() \
-        .orderBy(F.col("prediction_timestamp").desc()).limit(2)
-    latest = runs.agg(F.max("prediction_timestamp")).scalar()
-    previous = runs.agg(F.min("prediction_timestamp")).scalar()
-    cur = history.where(F.col("prediction_timestamp") == latest).select(
+    runs = [r[RUN] for r in history.select(RUN).distinct().orderBy(F.desc(RUN)).limit(2).collect()]
+    latest, previous = runs[0] if runs else None, runs[1] if len(runs) > 1 else None
+    cur = history.where(F.col(RUN) == F.lit(latest)).select(
         "userId", "movieId", F.col("score").alias("current_score"))
-    prev = history.where((F.col("prediction_timestamp") == previous)
-                         & (F.col("prediction_timestamp") != latest)).select(
+    prev = history.where(F.col(RUN) == F.lit(previous)).select(
         "userId", "movieId", F.col("score").alias("previous_score"))
     both = cur.join(prev, ["userId", "movieId"], "full_outer")
     status = (F.when(F.col("previous_score").isNull(), "added")

@@ -77,9 +77,11 @@ def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
 
     A day's on-time lines land at most seven days after it ends, so once the
     latest landing seen passes that point its on-time count and mean are
-    final; the day is appended to the closed-days table exactly once (an
-    anti join against what is there makes replays harmless). Late lines keep
-    counting in ``n_late`` of the current table.
+    final, unless files arrive out of landing order. A day is appended to the
+    closed-days table when it closes, and again, as a correction, whenever its
+    on-time count or mean changes later; the row with the most ratings is the
+    latest. Replays append nothing. Late lines keep counting in ``n_late`` of
+    the current table.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -94,15 +96,15 @@ def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
         horizon = daily.select(F.max("last_landed")).scalar()
         closed = daily.where(F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") <= horizon)
         if _has_rows(spark, closed_path):
-            closed = closed.join(spark.read.parquet(closed_path).select("window_start"),
-                                 "window_start", "left_anti")
+            emitted = spark.read.parquet(closed_path).select("window_start", "n_ratings")
+            closed = closed.join(emitted, ["window_start", "n_ratings"], "left_anti")
         (closed.select(*MONITOR_COLUMNS[:4]).write.mode("append").parquet(closed_path))
     return sink
 
 
 def run_daily_monitor(aggregated: DataFrame, daily_path: str, closed_path: str,
                       checkpoint: str, buckets: int = keyed.DEFAULT_BUCKETS):
-    """Keep the per-day monitor current and emit each closed day once."""
+    """Keep the per-day monitor current and emit each closed day, with corrections."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(
         _monitor_sink(daily_path, closed_path, buckets))
     return run_available(writer, checkpoint)
@@ -116,15 +118,15 @@ def running_stats_by_title(lines: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_rated"), F.max("landed_at").alias("last_landed"))
 
 
-def rejects_by_hour(lines: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def rejects_by_hour(lines: DataFrame) -> DataFrame:
     """Rejected lines per UTC landing hour and reason.
 
-    Lines arrive in landing order, so a watermark on ``landed_at`` lets Spark
-    drop the state of hours that can no longer change.
+    The state is one row per hour and reason. It has no watermark: files can
+    arrive out of landing order (a backfill, a copied folder), and their lines
+    must still count.
     """
     rejected = cleaning.parse_submissions(lines).where(F.col("reason").isNotNull())
-    return (rejected.withWatermark("landed_at", watermark)
-            .groupBy(F.window("landed_at", "1 hour").alias("w"), "reason")
+    return (rejected.groupBy(F.window("landed_at", "1 hour").alias("w"), "reason")
             .agg(F.count(F.lit(1)).alias("n_lines"))
             .select(F.col("w.start").alias("hour_start"), "reason", "n_lines"))
 

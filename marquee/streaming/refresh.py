@@ -76,7 +76,10 @@ def add_equations(*parts: DataFrame) -> DataFrame:
 
 def solve_nonnegative(a: np.ndarray, b: np.ndarray, tol: float = 1e-12,
                       max_sweeps: int = 10000) -> np.ndarray:
-    """Minimise 0.5 x^T a x - b^T x subject to x >= 0 (a positive definite)."""
+    """Minimise 0.5 x^T a x - b^T x subject to x >= 0 (a positive definite).
+
+    Raises ArithmeticError if the sweeps end while the vector still moves.
+    """
     x = np.zeros_like(b)
     diag = np.diag(a)
     for _ in range(max_sweeps):
@@ -88,6 +91,8 @@ def solve_nonnegative(a: np.ndarray, b: np.ndarray, tol: float = 1e-12,
             x[j] = new
         if change < tol:
             break
+    if change > 1e-6 * max(1.0, float(x.max())):
+        raise ArithmeticError(f"factors did not settle in {max_sweeps} sweeps")
     return x
 
 

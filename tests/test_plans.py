@@ -31,8 +31,7 @@ def test_top_k_limits_before_the_shuffle(spark, sf001):
 
 def test_latest_rating_aggregates_map_side(spark, sf001):
     plan = executed_plan(cleaning.latest_rating_per_pair(spark, sf001))
-    assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") \
-        + plan.count("SortAggregate") >= 2
+    assert "partial_max" in plan and "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 BATCH_JOBS = [cleaning.validate_submissions, cleaning.combined_ratings, cleaning.cold_start_users,
