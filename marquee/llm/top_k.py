@@ -155,7 +155,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP, scale:
 
     def grouped(rows: DataFrame) -> DataFrame:
         parts = max(1, -(-rows.count() // GROUP_VECTORS))
-        return rows.repartitionByRange(parts, F.desc("length"), "row").mapInPandas(_group, GROUPS).checkpoint()
+        dealt = rows.repartitionByRange(parts, F.desc("length"), "row")
+        # However many partitions the session deals out, groups are cut from this many.
+        return dealt.coalesce(parts).mapInPandas(_group, GROUPS).checkpoint()
 
     groups = grouped(scaled)
     asked = grouped(scaled.join(wanted, F.col("vec_id") == F.col("wanted"), "left_semi")) \
