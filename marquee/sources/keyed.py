@@ -1,11 +1,17 @@
 """Keyed upserts into a Parquet table, for streaming sinks.
 
-A keyed table is Parquet partitioned by ``bucket = pmod(xxhash64(keys), n)``.
-An upsert rewrites only the buckets its rows touch: the touched buckets are
-read (partition pruning keeps the rest unread), rows whose key appears in the
-update are replaced, and the buckets are written back with dynamic partition
-overwrite. The merged rows are checkpointed to the shared checkpoint folder
-first, so the rewrite never reads the files it replaces.
+A keyed table is Parquet in hash buckets, ``bucket = pmod(xxhash64(keys), n)``. Every
+bucket has two slots, and a small state file names the slot that holds its current rows. An
+upsert reads the buckets that its rows touch, writes their new content to the
+other slots and then replaces the state file in one step:
+
+* only touched buckets are read and written;
+* nothing overwrites rows that the current state names, so a job that dies at any point
+  leaves the table as it was, and its replay starts from there;
+* storage stays below twice the table.
+
+The bucket count is stored with the table. It starts from the size of the first rows and
+grows when buckets do.
 
 Upserts are idempotent: applying the same update twice leaves the same
 table, which makes replayed micro-batches harmless. With a table format
@@ -15,95 +21,182 @@ statement.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.session import ensure_checkpoint_dir
-
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 16
+SLOT = "slot"
+STATE_FILE = "_current.json"
+LEAST_BUCKETS = 16
+# Rows that a bucket should hold; at four times as many the table gets more buckets.
+BUCKET_ROWS = 2_000_000
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True once the table holds data (at least one bucket folder)."""
+def _state_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(status.getPath().getName().startswith(f"{BUCKET}=")
-               for status in fs.listStatus(hpath))
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{STATE_FILE}")
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _read_state(spark: SparkSession, path: str) -> tuple[str, StructType] | None:
+    """The current slot of every bucket (``-`` if it is empty) and the table's columns."""
+    target, fs = _state_path(spark, path)
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    try:
+        state = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return state["slots"], StructType.fromJson(state["schema"])
+
+
+def _switch_state(spark: SparkSession, path: str, slots: str, schema: StructType) -> None:
+    """Make ``slots`` current: the state file is written aside and renamed over the old one."""
+    target, _ = _state_path(spark, path)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    aside = hadoop.Path(f"{path}/{STATE_FILE}.next")
+    files = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    flags = jvm.java.util.EnumSet.of(hadoop.CreateFlag.CREATE, hadoop.CreateFlag.OVERWRITE)
+    stream = files.create(aside, flags, gateway.new_array(hadoop.Options.CreateOpts, 0))
+    try:
+        stream.write(bytearray(json.dumps({"slots": slots, "schema": schema.jsonValue()}).encode()))
+    finally:
+        stream.close()
+    replace = gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    files.rename(aside, target, replace)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True once the table holds data."""
+    return _read_state(spark, path) is not None
 
 
 def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def _touched(rows: DataFrame) -> list[int]:
+    """The buckets of ``rows``: at most one number per bucket comes to the driver."""
+    return sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())
+
+
+def _read_buckets(spark: SparkSession, path: str, slots: str, schema: StructType,
+                  buckets: Iterable[int]) -> DataFrame:
+    """The current rows of some buckets; no other folder is listed or read."""
+    folders = [f"{path}/{SLOT}={slots[b]}/{BUCKET}={b}" for b in buckets if slots[b] != "-"]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The table's rows without the bucket column.
+    """The table's current rows.
 
     A table that has received no rows yet reads as empty with ``schema``.
     """
-    if schema is not None and not exists(spark, path):
+    state = _read_state(spark, path)
+    if state is None:
+        if schema is None:
+            raise FileNotFoundError(f"no keyed table at {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BUCKET)
+    return _read_buckets(spark, path, *state, range(len(state[0])))
 
 
-def read_for_keys(spark: SparkSession, path: str, wanted: DataFrame, bucket_keys: list[str],
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame | None:
+def read_for_keys(spark: SparkSession, path: str, wanted: DataFrame,
+                  bucket_keys: list[str]) -> DataFrame | None:
     """Rows whose ``bucket_keys`` appear in ``wanted``, reading only their buckets.
 
     Returns None when the table holds no data yet.
     """
-    if not exists(spark, path):
+    state = _read_state(spark, path)
+    if state is None:
         return None
-    touched = with_bucket(wanted.select(*bucket_keys).distinct(), bucket_keys, buckets) \
-        .select(BUCKET).distinct()
-    return (spark.read.parquet(path).join(touched, BUCKET, "left_semi")
-            .join(wanted.select(*bucket_keys).distinct(), bucket_keys, "left_semi")
-            .drop(BUCKET))
-
-
-def _rewrite_buckets(spark: SparkSession, rows: DataFrame, path: str, reads_table: bool) -> None:
-    """Write ``rows`` (with a bucket column) over the buckets they cover.
-
-    When the rows were computed from the table itself they are checkpointed
-    first, so the rewrite never reads the files it replaces.
-    """
-    if reads_table:
-        rows = rows.checkpoint(eager=True)
-    # One write task per bucket (AQE may pack small buckets together), so each
-    # bucket folder gets one file; size buckets to a few hundred MB.
-    (rows.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    keys = wanted.select(*bucket_keys).distinct()
+    touched = _touched(with_bucket(keys, bucket_keys, len(state[0])))
+    return _read_buckets(spark, path, *state, touched).join(keys, bucket_keys, "left_semi")
+
+
+def _write_buckets(spark: SparkSession, rows: DataFrame, path: str, slots: str,
+                   touched: Iterable[int], hashed: list[str]) -> str:
+    """Write the new content of the touched buckets to their free slots and make it current."""
+    fresh = list(slots)
+    for b in touched:
+        fresh[b] = "1" if slots[b] == "0" else "0"
+    slots = "".join(fresh)
+    schema = rows.schema
+    # Rebalancing gathers a bucket's rows in few files, and splits a large bucket over tasks.
+    (with_bucket(rows, hashed, len(slots)).hint("rebalance", F.col(BUCKET))
+     .withColumn(SLOT, F.substring(F.lit(slots), F.col(BUCKET) + 1, F.lit(1)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(SLOT, BUCKET).parquet(path))
+    _switch_state(spark, path, slots, schema)
+    return slots
+
+
+def _merge(spark: SparkSession, updates: DataFrame, path: str, hashed: list[str],
+           buckets: int | None, merged) -> None:
+    """Replace the touched buckets by ``merged(old rows or None, updates)``."""
+    state = _read_state(spark, path)
+    if state is None:
+        count = updates.count()
+        if not count:
+            return
+        slots = "-" * (buckets or max(LEAST_BUCKETS, -(-count // BUCKET_ROWS)))
+        touched = _touched(with_bucket(updates, hashed, len(slots)))
+        rows = merged(None, updates)
+    else:
+        slots, schema = state
+        touched = _touched(with_bucket(updates, hashed, len(slots)))
+        if not touched:
+            return
+        rows = merged(_read_buckets(spark, path, slots, schema, touched), updates.select(*schema.names)) \
+            .select(*schema.names)
+    slots = _write_buckets(spark, rows, path, slots, touched, hashed)
+    # Row counts come from the files' footers.
+    held = _read_buckets(spark, path, slots, rows.schema, touched).count()
+    if held > 4 * BUCKET_ROWS * len(touched):
+        resize(spark, path, hashed, len(slots) * -(-held // (BUCKET_ROWS * len(touched))))
+
+
+def resize(spark: SparkSession, path: str, hashed: list[str], buckets: int) -> None:
+    """Deal the table's rows out to more buckets; ``hashed`` are the columns that choose one."""
+    slots, schema = _read_state(spark, path)
+    if buckets <= len(slots):
+        raise ValueError(f"the table has {len(slots)} buckets already")
+    rows = _read_buckets(spark, path, slots, schema, range(len(slots)))
+    filled = set(_touched(with_bucket(rows, hashed, buckets)))
+    # Buckets left without rows are empty from now on; all others move to their free slots.
+    fresh = "".join(slot if b in filled else "-" for b, slot in enumerate(slots.ljust(buckets, "-")))
+    _write_buckets(spark, rows, path, fresh, filled, hashed)
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-           buckets: int = DEFAULT_BUCKETS, bucket_keys: list[str] | None = None) -> None:
+           buckets: int | None = None, bucket_keys: list[str] | None = None) -> None:
     """Replace every row whose key appears in ``updates`` and insert the rest.
 
     All existing rows of a key are replaced by all update rows of that key,
     so a key can hold several rows (for example every session of a user).
     ``bucket_keys`` (a prefix of the key, by default the whole key) decides
     the bucket, so all rows sharing it can be read back from one bucket.
+    ``buckets`` fixes the bucket count of a new table.
     """
-    ensure_checkpoint_dir(spark)
-    if not updates.take(1):
-        return
-    new = with_bucket(updates, bucket_keys or keys, buckets)
-    if not exists(spark, path):
-        _rewrite_buckets(spark, new, path, reads_table=False)
-        return
-    old = spark.read.parquet(path)
-    touched = new.select(BUCKET).distinct()
-    kept = (old.join(touched, BUCKET, "left_semi")
-            .join(new.select(*keys).distinct(), keys, "left_anti"))
-    _rewrite_buckets(spark, kept.unionByName(new.select(*old.columns)), path, reads_table=True)
+    def merged(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        if old is None:
+            return new
+        return old.join(new.select(*keys).distinct(), keys, "left_anti").unionByName(new)
+
+    _merge(spark, updates, path, bucket_keys or keys, buckets, merged)
 
 
 def merge_max(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-              order: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
+              order: list[str], buckets: int | None = None) -> None:
     """Upsert keeping, per key, the row that is greatest by ``order``.
 
     The touched buckets' rows and the update rows are grouped by key in one
@@ -111,25 +204,12 @@ def merge_max(spark: SparkSession, updates: DataFrame, path: str, keys: list[str
     right) is kept; that is the buckets' new content. Replaying an update
     changes nothing.
     """
-    ensure_checkpoint_dir(spark)
-    if not updates.take(1):
-        return
     cols = updates.columns
-    new = with_bucket(updates, keys, buckets)
-    table_exists = exists(spark, path)
-    if table_exists:
-        old = spark.read.parquet(path)
-        touched = new.select(BUCKET).distinct()
-        candidates = (old.join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-                      .unionByName(new.select(*cols, BUCKET)))
-    else:
-        candidates = new
     others = [c for c in cols if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order],
-                          *[F.col(c).alias(f"_v_{c}") for c in others],
-                          F.col(BUCKET).alias("_bucket"))).alias("_w")
-    winners = candidates.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_w.{c}").alias(c) if c in order else F.col(f"_w._v_{c}").alias(c)
-                 for c in cols if c not in keys],
-        F.col("_w._bucket").alias(BUCKET))
-    _rewrite_buckets(spark, winners.select(*cols, BUCKET), path, reads_table=table_exists)
+
+    def merged(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        best = F.max(F.struct(*order, *others)).alias("best")
+        candidates = new if old is None else old.unionByName(new)
+        return candidates.groupBy(*keys).agg(best).select(*keys, "best.*").select(*cols)
+
+    _merge(spark, updates, path, keys, buckets, merged)

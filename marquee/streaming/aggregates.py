@@ -22,7 +22,7 @@ from marquee.streaming.sources import run_available
 LATE_AFTER = "7 days"
 
 
-def _upsert_sink(path: str, keys: list[str], buckets: int):
+def _upsert_sink(path: str, keys: list[str], buckets: int | None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The upsert reads its input more than once; materialise the
         # micro-batch so the stateful aggregation runs once per batch.
@@ -35,7 +35,7 @@ def _upsert_sink(path: str, keys: list[str], buckets: int):
 
 
 def run_keyed_aggregate(aggregated: DataFrame, path: str, keys: list[str], checkpoint: str,
-                        buckets: int = keyed.DEFAULT_BUCKETS):
+                        buckets: int | None = None):
     """Run an update-mode aggregation into a keyed table until caught up."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(
         _upsert_sink(path, keys, buckets))
@@ -72,7 +72,7 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
         s.getPath().getName().endswith(".parquet") for s in fs.listStatus(hpath))
 
 
-def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
+def _monitor_sink(daily_path: str, closed_path: str, buckets: int | None):
     """Upsert changed days, then append days whose on-time window has closed.
 
     A day's on-time lines land at most seven days after it ends, so once the
@@ -103,7 +103,7 @@ def _monitor_sink(daily_path: str, closed_path: str, buckets: int):
 
 
 def run_daily_monitor(aggregated: DataFrame, daily_path: str, closed_path: str,
-                      checkpoint: str, buckets: int = keyed.DEFAULT_BUCKETS):
+                      checkpoint: str, buckets: int | None = None):
     """Keep the per-day monitor current and emit each closed day, with corrections."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(
         _monitor_sink(daily_path, closed_path, buckets))

@@ -1,0 +1,70 @@
+"""Keyed tables read only touched buckets, survive failed writes and grow."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from marquee.sources import keyed
+
+
+def numbers(spark, first, last, value):
+    return spark.range(first, last).select(F.col("id").alias("key"), F.lit(value).alias("value"))
+
+
+def content(spark, path):
+    return dict(map(tuple, keyed.read_keyed(spark, path).collect()))
+
+
+def test_upsert_replaces_and_inserts(spark, scratch):
+    keyed.upsert(spark, numbers(spark, 0, 100, "old"), scratch, ["key"])
+    for _ in range(2):
+        keyed.upsert(spark, numbers(spark, 90, 110, "new"), scratch, ["key"])
+        assert content(spark, scratch) == {k: "new" if k >= 90 else "old" for k in range(110)}
+
+
+def test_only_touched_buckets_are_read(spark, scratch):
+    keyed.upsert(spark, numbers(spark, 0, 1000, "old"), scratch, ["key"])
+    found = keyed.read_for_keys(spark, scratch, numbers(spark, 7, 8, ""), ["key"])
+    assert [r.key for r in found.collect()] == [7]
+    assert len({f.rsplit("/", 1)[0] for f in found.inputFiles()}) == 1
+    assert len({f.rsplit("/", 1)[0] for f in keyed.read_keyed(spark, scratch).inputFiles()}) == keyed.LEAST_BUCKETS
+
+
+def test_failure_before_the_switch_loses_no_row(spark, scratch, monkeypatch):
+    keyed.upsert(spark, numbers(spark, 0, 100, "old"), scratch, ["key"])
+
+    def fail(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed, "_switch_state", fail)
+        with pytest.raises(RuntimeError):
+            keyed.upsert(spark, numbers(spark, 50, 150, "new"), scratch, ["key"])
+    assert content(spark, scratch) == dict.fromkeys(range(100), "old")
+    keyed.upsert(spark, numbers(spark, 50, 150, "new"), scratch, ["key"])
+    assert content(spark, scratch) == {k: "new" if k >= 50 else "old" for k in range(150)}
+
+
+def test_table_gets_more_buckets_as_it_grows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 10)
+    keyed.upsert(spark, numbers(spark, 0, 20, "old"), scratch, ["key"])
+    before = len(keyed._read_state(spark, scratch)[0])
+    keyed.upsert(spark, numbers(spark, 20, 2000, "new"), scratch, ["key"])
+    assert len(keyed._read_state(spark, scratch)[0]) > before
+    assert content(spark, scratch) == {k: "new" if k >= 20 else "old" for k in range(2000)}
+    keyed.upsert(spark, numbers(spark, 0, 5, "last"), scratch, ["key"])
+    assert {k for k, v in content(spark, scratch).items() if v == "last"} == set(range(5))
+
+
+def test_greatest_row_stays(spark, scratch):
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, 1, "c")], "key int, at int, value string")
+    keyed.merge_max(spark, rows, scratch, ["key"], ["at"])
+    late = spark.createDataFrame([(1, 6, "d"), (2, 3, "e")], "key int, at int, value string")
+    keyed.merge_max(spark, late, scratch, ["key"], ["at"])
+    assert sorted(map(tuple, keyed.read_keyed(spark, scratch).collect())) == [(1, 7, "b"), (2, 3, "e")]
+
+
+def test_no_rows_make_no_table(spark, scratch):
+    keyed.upsert(spark, numbers(spark, 0, 0, ""), scratch, ["key"])
+    assert not keyed.exists(spark, scratch)
