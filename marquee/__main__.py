@@ -1,9 +1,10 @@
 """Command line for the service's scheduled jobs.
 
     python -m marquee bootstrap --tables DIR --store ROOT
-    python -m marquee ingest    --tables DIR --store ROOT [--inbox DIR] [--max-files N]
+    python -m marquee ingest    --tables DIR --store ROOT [--inbox DIR] [--max-files N] [--every TIME]
     python -m marquee evaluate  --tables DIR --store ROOT
     python -m marquee retrain   --tables DIR --store ROOT
+    python -m marquee lookup USER [USER ...] --store ROOT
     python -m marquee report NAME --tables DIR --out PATH
 
 ``--store`` is the deployment's shared folder (ratings table, snapshot,
@@ -15,6 +16,7 @@ the session's own settings are kept and only the library's defaults added.
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +24,14 @@ from marquee.plans import cleaning, evaluation, modeling, monitoring, patterns,
 from marquee.plans.loading import bootstrap_ratings_store
 from marquee.session import configure
 from marquee.sources import tables
+from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.store import open_store
 from marquee.streaming import ingest
 from marquee.streaming.sources import inbox_lines, landed_lines
 
 REPORT_MODULES = (cleaning, evaluation, reports, monitoring, patterns)
+# The reporting database's password comes from the environment, as other users see arguments.
+PASSWORD_VARIABLE = "MARQUEE_REPORTING_PASSWORD"
 
 
 def _report(name: str):
@@ -37,14 +42,30 @@ def _report(name: str):
     raise SystemExit(f"unknown report: {name}")
 
 
+def _reporting(args: argparse.Namespace) -> JdbcTarget | None:
+    """The reporting database named on the command line, if any."""
+    if not args.reporting_url:
+        return None
+    given = {"user": args.reporting_user, "password": os.environ.get(PASSWORD_VARIABLE),
+             "driver": args.reporting_driver}
+    return JdbcTarget(args.reporting_url, {k: v for k, v in given.items() if v})
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marquee")
     sub = parser.add_subparsers(dest="command", required=True)
-    for command in ("bootstrap", "ingest", "evaluate", "retrain"):
+    for command in ("bootstrap", "ingest", "evaluate", "retrain", "lookup"):
         p = sub.add_parser(command)
-        p.add_argument("--tables", required=True)
         p.add_argument("--store", required=True)
+        if command == "lookup":
+            p.add_argument("users", type=int, nargs="+", help="ids of the users to look up")
+            continue
+        p.add_argument("--tables", required=True)
+        p.add_argument("--reporting-url", help="JDBC URL of the reporting database")
+        p.add_argument("--reporting-user")
+        p.add_argument("--reporting-driver", help="class name of the JDBC driver")
         if command == "ingest":
+            p.add_argument("--every", help="keep running and look for new files at this interval")
             p.add_argument("--inbox", help="read header CSV files from this inbox instead")
             p.add_argument("--max-files", type=int, default=None,
                            help="landed files per micro-batch (bounds batch size)")
@@ -58,13 +79,18 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         _report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
         return
-    store = open_store(args.store)
+    if args.command == "lookup":
+        for row in reports.lookup_users(spark, open_store(args.store), args.users).collect():
+            print(row.userId, row.pos, row.label, sep="\t")
+        return
+    store = open_store(args.store, _reporting(args))
     if args.command == "bootstrap":
         bootstrap_ratings_store(spark, args.tables, store)
     elif args.command == "ingest":
         lines = (inbox_lines(spark, args.inbox, args.max_files) if args.inbox
                  else landed_lines(spark, args.tables, args.max_files))
-        ingest.ingest_stream(lines, store)
+        query = ingest.ingest_stream(lines, store, every=args.every)
+        query.awaitTermination()
     elif args.command == "evaluate":
         modeling.evaluate_from_store(spark, store)
     elif args.command == "retrain":

@@ -69,6 +69,14 @@ def ranked_for_users(recs: DataFrame, users: DataFrame, score: str = "score") ->
     """
     wanted = users.select(F.col("userId").cast("int").alias("userId")).where(
         F.col("userId").isNotNull())
-    kept = recs.join(wanted, "userId", "left_semi")
+    return _best_first(recs.join(wanted, "userId", "left_semi"), score)
+
+
+def ranked_for_ids(recs: DataFrame, user_ids: list[int], score: str = "score") -> DataFrame:
+    """As ``ranked_for_users`` for a few given ids, which are pushed down to the scan."""
+    return _best_first(recs.where(F.col("userId").isin(user_ids)), score)
+
+
+def _best_first(recs: DataFrame, score: str) -> DataFrame:
     w = Window.partitionBy("userId").orderBy(F.col(score).desc(), F.col("movieId"))
-    return kept.withColumn("pos", F.row_number().over(w).cast("int"))
+    return recs.withColumn("pos", F.row_number().over(w).cast("int"))

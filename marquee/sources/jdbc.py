@@ -2,14 +2,17 @@
 
 Writes go through Spark's JDBC data source, one connection per partition, so
 the number of partitions is the number of parallel writers. Any database with
-a JDBC driver works; local runs use embedded Derby, which ships with Spark and
-runs inside the JVM without a server.
+a JDBC driver works: Spark's dialect for it chooses column types and quotes names. Local
+runs use embedded Derby, which ships with Spark and runs inside the JVM without a server.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -17,6 +20,8 @@ DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 @dataclass(frozen=True)
 class JdbcTarget:
+    """A database: its URL, and properties such as ``user``, ``password`` and ``driver``."""
+
     url: str
     properties: dict = field(default_factory=dict)
 
@@ -69,16 +74,31 @@ def jdbc_append(df: DataFrame, target: JdbcTarget, table: str) -> None:
     df.write.jdbc(target.url, table, "append", target.props())
 
 
-def jdbc_read(spark: SparkSession, target: JdbcTarget, table: str) -> DataFrame:
+def jdbc_read(spark: SparkSession, target: JdbcTarget, table: str, split_by: str | None = None,
+              partitions: int = 10) -> DataFrame:
+    """Read a table, over several connections if a numeric column to split it by is given."""
+    if split_by is not None:
+        name = quoted(spark, target, split_by)
+        ends = spark.read.jdbc(target.url, f"(SELECT MIN({name}) AS a, MAX({name}) AS b FROM {table}) ends",
+                               properties=target.props()).first()
+        if ends[0] is not None:
+            return spark.read.jdbc(target.url, table, column=split_by, lowerBound=int(ends[0]),
+                                   upperBound=int(ends[1]) + 1, numPartitions=partitions,
+                                   properties=target.props())
     return spark.read.jdbc(target.url, table, properties=target.props())
 
 
-def jdbc_execute(spark: SparkSession, target: JdbcTarget, statement: str) -> None:
-    """Run one DDL/DML statement on the database (e.g. a batch delete).
+def _dialect(spark: SparkSession, target: JdbcTarget):
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url)
 
-    Goes through the JVM's ``DriverManager``; used for small maintenance
-    statements, never for moving rows.
-    """
+
+def quoted(spark: SparkSession, target: JdbcTarget, column: str) -> str:
+    """A column name as Spark writes it in this database's tables."""
+    return _dialect(spark, target).quoteIdentifier(column)
+
+
+@contextmanager
+def _statement(spark: SparkSession, target: JdbcTarget) -> Iterator:
     _route_derby_log(spark, target)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
@@ -90,24 +110,25 @@ def jdbc_execute(spark: SparkSession, target: JdbcTarget, statement: str) -> Non
         jvm.java.lang.Class.forName(driver)
     conn = jvm.java.sql.DriverManager.getConnection(target.url, props)
     try:
-        stmt = conn.createStatement()
-        stmt.execute(statement)
-        stmt.close()
+        yield conn.createStatement()
     finally:
         conn.close()
 
 
+def jdbc_execute(spark: SparkSession, target: JdbcTarget, statement: str) -> None:
+    """Run one DDL/DML statement on the database (e.g. a batch delete).
+
+    Goes through the JVM's ``DriverManager``; used for small maintenance
+    statements, never for moving rows.
+    """
+    with _statement(spark, target) as run:
+        run.execute(statement)
+
+
 def jdbc_table_exists(spark: SparkSession, target: JdbcTarget, table: str) -> bool:
-    _route_derby_log(spark, target)
-    jvm = spark.sparkContext._jvm
-    driver = target.properties.get("driver")
-    if driver:
-        jvm.java.lang.Class.forName(driver)
-    conn = jvm.java.sql.DriverManager.getConnection(target.url)
-    try:
-        rs = conn.getMetaData().getTables(None, None, table.upper(), None)
-        found = rs.next()
-        rs.close()
-        return bool(found)
-    finally:
-        conn.close()
+    with _statement(spark, target) as run:
+        try:
+            run.executeQuery(_dialect(spark, target).getTableExistsQuery(table))
+        except Py4JJavaError:
+            return False
+        return True
