@@ -2,6 +2,7 @@
 
     python -m marquee bootstrap --tables DIR --store ROOT
     python -m marquee ingest    --tables DIR --store ROOT [--inbox DIR] [--max-files N] [--every TIME]
+    python -m marquee refresh   --tables DIR --store ROOT [--inbox DIR] [--max-files N] [--every TIME]
     python -m marquee evaluate  --tables DIR --store ROOT
     python -m marquee retrain   --tables DIR --store ROOT
     python -m marquee lookup USER [USER ...] --store ROOT
@@ -20,13 +21,14 @@ import os
 
 from pyspark.sql import SparkSession
 
+from marquee.operators.cleaning import valid_ratings
 from marquee.plans import cleaning, evaluation, modeling, monitoring, patterns, reports
 from marquee.plans.loading import bootstrap_ratings_store
 from marquee.session import configure
 from marquee.sources import tables
 from marquee.sources.jdbc import JdbcTarget
 from marquee.sources.store import open_store
-from marquee.streaming import ingest
+from marquee.streaming import ingest, refresh
 from marquee.streaming.sources import inbox_lines, landed_lines
 
 REPORT_MODULES = (cleaning, evaluation, reports, monitoring, patterns)
@@ -54,7 +56,7 @@ def _reporting(args: argparse.Namespace) -> JdbcTarget | None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marquee")
     sub = parser.add_subparsers(dest="command", required=True)
-    for command in ("bootstrap", "ingest", "evaluate", "retrain", "lookup"):
+    for command in ("bootstrap", "ingest", "refresh", "evaluate", "retrain", "lookup"):
         p = sub.add_parser(command)
         p.add_argument("--store", required=True)
         if command == "lookup":
@@ -64,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--reporting-url", help="JDBC URL of the reporting database")
         p.add_argument("--reporting-user")
         p.add_argument("--reporting-driver", help="class name of the JDBC driver")
-        if command == "ingest":
+        if command in ("ingest", "refresh"):
             p.add_argument("--every", help="keep running and look for new files at this interval")
             p.add_argument("--inbox", help="read header CSV files from this inbox instead")
             p.add_argument("--max-files", type=int, default=None,
@@ -86,17 +88,23 @@ def main(argv: list[str] | None = None) -> None:
     store = open_store(args.store, _reporting(args))
     if args.command == "bootstrap":
         bootstrap_ratings_store(spark, args.tables, store)
-    elif args.command == "ingest":
+    elif args.command in ("ingest", "refresh"):
         lines = (inbox_lines(spark, args.inbox, args.max_files) if args.inbox
                  else landed_lines(spark, args.tables, args.max_files))
-        query = ingest.ingest_stream(lines, store, every=args.every)
+        if args.command == "ingest":
+            query = ingest.ingest_stream(lines, store, every=args.every)
+        else:
+            bulk = valid_ratings(ingest.bulk_ratings(spark, store))
+            refresh.seed_user_equations(spark, bulk, store)
+            query = refresh.refresh_stream(lines, store, tables.film_catalog(spark, args.tables),
+                                           every=args.every)
         query.awaitTermination()
     elif args.command == "evaluate":
         modeling.evaluate_from_store(spark, store)
     elif args.command == "retrain":
         published = modeling.retrain_from_store(spark, store, tables.film_catalog(spark,
                                                                                    args.tables))
-        modeling.append_rec_history(spark, published, store)
+        modeling.record_published(spark, published, store)
 
 
 if __name__ == "__main__":

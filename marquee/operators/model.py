@@ -11,15 +11,18 @@ the full user-by-title score matrix is never stored.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.sources import files
+
 RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.1
 SEED = 42
 # User and title blocks of a fit; a model is reproducible only for one count.
 NUM_BLOCKS = 10
+SETTINGS = "settings"
 
 
 def als_estimator(rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM,
@@ -47,14 +50,24 @@ def fit_factor_model(ratings: DataFrame, **params) -> ALSModel:
     return als_estimator(**params).fit(ratings.select("userId", "movieId", "rating"))
 
 
-def save_model(model: ALSModel, path: str) -> None:
+def save_model(model: ALSModel, path: str, reg_param: float = REG_PARAM) -> None:
+    """Save a model with its id and the penalty it was fitted with."""
     model.write().overwrite().save(path)
+    spark = model.itemFactors.sparkSession
+    spark.createDataFrame([(model.uid, float(reg_param))], "version string, reg_param double") \
+        .coalesce(1).write.parquet(f"{path}/{SETTINGS}")
 
 
 def load_model(path: str) -> ALSModel:
     return ALSModel.load(path)
 
 
+def saved_settings(spark: SparkSession, path: str) -> Row | None:
+    """``version`` and ``reg_param`` of the saved model, or None before the first one."""
+    folder = f"{path}/{SETTINGS}"
+    return spark.read.parquet(folder).first() if files.path_exists(spark, folder) else None
+
+
 def factor_table(model: ALSModel) -> DataFrame:
     """User and title vectors in one table: (side, id, features)."""
     users = model.userFactors.select(F.lit("user").alias("side"), "id", "features")

@@ -19,12 +19,14 @@ from marquee.functions.format import is_train, stamp_run_time
 from marquee.operators import cleaning, metrics, model, ranking
 from marquee.plans.cleaning import accepted_lines, valid_history
 from marquee.session import ensure_checkpoint_dir
-from marquee.sources import files, tables
+from marquee.sources import files, jdbc, tables
 from marquee.sources.store import Store, new_store
 from marquee.streaming import ingest
 
 SNAPSHOT_COLUMNS = ["movieId", "userId", "score", "title", "genres"]
 RUN = "run"
+EVALUATION_JDBC_TABLE = "evaluation_log"
+HISTORY_JDBC_TABLE = "recommendation_history"
 TUNING_RANKS = (5, 10, 20)
 TUNING_REGS = (0.01, 0.1, 1.0)
 
@@ -91,6 +93,11 @@ def append_rec_history(spark: SparkSession, snapshot: DataFrame, store: Store,
     return spark.read.parquet(store.rec_history)
 
 
+def report_run(rows: DataFrame, store: Store, table: str, column: str, at: dt.datetime) -> None:
+    """Append the rows stamped with one run time to a table of the reporting database."""
+    jdbc.jdbc_append(rows.where(F.col(column) == F.lit(at)).drop(RUN), store.reporting, table)
+
+
 def publish_and_record(spark: SparkSession, tables_dir: str,
                        store: Store | None = None) -> DataFrame:
     """Retrain, publish and append this run to the recommendation history."""
@@ -101,7 +108,7 @@ def publish_and_record(spark: SparkSession, tables_dir: str,
 
 
 def evaluate_on(spark: SparkSession, valid: DataFrame, store: Store, method: str = "random",
-                seed: int = model.SEED) -> DataFrame:
+                seed: int = model.SEED, at: dt.datetime | None = None) -> DataFrame:
     """Hold out a fifth of ``valid``, fit on the rest, append (rmse, evaluation_time).
 
     ``method="random"`` splits rows with ``randomSplit`` (seeded);
@@ -111,7 +118,7 @@ def evaluate_on(spark: SparkSession, valid: DataFrame, store: Store, method: str
     train, test = cleaning.train_test_split(valid, (0.8, 0.2), seed, method)
     fitted = model.fit_factor_model(train, seed=seed)
     scored = model.score_pairs(fitted, test)
-    at = run_time()
+    at = at or run_time()
     row = stamp_run_time(metrics.rmse(scored).select("rmse"), "evaluation_time", at)
     row.write.mode("append").parquet(store.evaluation_log)
     return spark.read.parquet(store.evaluation_log).where(F.col("evaluation_time") == F.lit(at))
@@ -126,10 +133,25 @@ def evaluate_and_log(spark: SparkSession, tables_dir: str, store: Store | None =
 
 def evaluate_from_store(spark: SparkSession, store: Store, method: str = "random",
                         seed: int = model.SEED) -> DataFrame:
-    """Evaluate on the store's ratings table (bulk load plus streamed rows)."""
+    """Evaluate on the store's ratings table (bulk load plus streamed rows).
+
+    The result also goes to the reporting database, for its dashboard.
+    """
     ensure_checkpoint_dir(spark)
-    return evaluate_on(spark, cleaning.valid_ratings(ingest.ratings_table(spark, store)), store,
-                       method, seed)
+    at = run_time()
+    row = evaluate_on(spark, cleaning.valid_ratings(ingest.ratings_table(spark, store)), store,
+                      method, seed, at)
+    report_run(row, store, EVALUATION_JDBC_TABLE, "evaluation_time", at)
+    return row
+
+
+def record_published(spark: SparkSession, published: DataFrame, store: Store) -> DataFrame:
+    """Append a published snapshot to the history, and to its copy in the reporting database."""
+    at = run_time()
+    history = append_rec_history(spark, published, store, at)
+    run = history.where(F.col(RUN) == F.unix_micros(F.lit(at)))
+    report_run(run, store, HISTORY_JDBC_TABLE, "prediction_timestamp", at)
+    return history
 
 
 def _hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +216,7 @@ def tune_factor_model(spark: SparkSession, tables_dir: str, store: Store | None
     table.write.mode("overwrite").parquet(st.table("tuning"))
     refit = model.fit_factor_model(valid_history(spark, tables_dir), rank=best[0],
                                    reg_param=best[1])
-    model.save_model(refit, st.model)
+    model.save_model(refit, st.model, best[1])
     publish_snapshot(spark, snapshot_rows(refit, tables.film_catalog(spark, tables_dir)), st)
     split.unpersist()
     return spark.read.parquet(st.table("tuning"))

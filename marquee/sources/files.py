@@ -7,6 +7,10 @@ spilling into the next column.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +23,28 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
                "encoding": "UTF-8"}
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, place = _hadoop(spark, path)
+    return system.exists(place)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that is deleted once the work on it is done."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, place = _hadoop(spark, path)
+        system.delete(place, True)
+
+
 def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV with every column as text (no inference)."""
     return spark.read.options(**CSV_OPTIONS).csv(path)

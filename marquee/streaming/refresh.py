@@ -18,7 +18,7 @@ Y^T Y and Y^T r. So nothing rescans a user's history:
   sums are added, the small (rank x rank) problems are solved in
   ``mapInPandas`` by projected coordinate descent, the new vectors are
   scored against all title factors by Spark ML's blocked top-k, and the
-  users' snapshot rows are replaced.
+  users' new rows take the place of their published ones in lookups.
 
 Titles first seen in the stream wait for the next full retrain.
 """
@@ -32,13 +32,17 @@ import pandas as pd
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import cleaning, model, ranking
-from marquee.sources import keyed
+from marquee.sources import files, keyed
 from marquee.sources.store import Store
-from marquee.streaming.sources import run_available
+from marquee.streaming.sources import run_available, start_continuous
 
 SNAPSHOT_KEYS = ["userId"]
+SNAPSHOT_COLUMNS = ["movieId", "userId", "score", "title", "genres"]
+USER_EQUATIONS = "user_equations"
+REFRESHED = "refreshed"
 
 
 def equation_terms(ratings: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
@@ -76,41 +80,45 @@ def add_equations(*parts: DataFrame) -> DataFrame:
 
 def solve_nonnegative(a: np.ndarray, b: np.ndarray, tol: float = 1e-12,
                       max_sweeps: int = 10000) -> np.ndarray:
-    """Minimise 0.5 x^T a x - b^T x subject to x >= 0 (a positive definite).
+    """Minimise 0.5 x^T a x - b^T x subject to x >= 0, for a stack of problems at once.
 
-    Raises ArithmeticError if the sweeps end while the vector still moves.
+    ``a`` (n, rank, rank) holds positive definite matrices and ``b`` is (n, rank).
+    Problems that have settled leave the sweeps. Raises ArithmeticError if the sweeps
+    end while a vector still moves.
     """
-    x = np.zeros_like(b)
-    diag = np.diag(a)
+    out = np.zeros_like(b)
+    place, x = np.arange(len(b)), np.zeros_like(b)
+    change = np.zeros(len(b))
     for _ in range(max_sweeps):
-        change = 0.0
-        for j in range(len(b)):
-            grad = a[j] @ x - b[j]
-            new = max(0.0, x[j] - grad / diag[j])
-            change = max(change, abs(new - x[j]))
-            x[j] = new
-        if change < tol:
-            break
-    if change > 1e-6 * max(1.0, float(x.max())):
+        change = np.zeros(len(place))
+        for j in range(b.shape[1]):
+            slope = np.einsum("nk,nk->n", a[:, j], x) - b[:, j]
+            new = np.maximum(0.0, x[:, j] - slope / a[:, j, j])
+            change = np.maximum(change, np.abs(new - x[:, j]))
+            x[:, j] = new
+        moving = change >= tol
+        if not moving.all():
+            out[place[~moving]] = x[~moving]
+            place, a, b, x, change = (v[moving] for v in (place, a, b, x, change))
+        if not len(place):
+            return out
+    if (change > 1e-6 * np.maximum(1.0, x.max(axis=1))).any():
         raise ArithmeticError(f"factors did not settle in {max_sweeps} sweeps")
-    return x
+    out[place] = x
+    return out
 
 
 def _solver(rank: int, reg_param: float):
-    upper = [(i, j) for i in range(rank) for j in range(i, rank)]
-
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            vectors = []
-            for row in pdf.itertuples(index=False):
-                values = row._asdict()
-                a = np.zeros((rank, rank))
-                for i, j in upper:
-                    a[i, j] = a[j, i] = values[f"a_{i}_{j}"]
-                a[np.diag_indices(rank)] += reg_param * values["n"]
-                b = np.array([values[f"b_{i}"] for i in range(rank)])
-                vectors.append(solve_nonnegative(a, b).astype(np.float32).tolist())
-            yield pd.DataFrame({"id": pdf["userId"].astype("int32"), "features": vectors})
+            a = np.zeros((len(pdf), rank, rank))
+            for i in range(rank):
+                for j in range(i, rank):
+                    a[:, i, j] = a[:, j, i] = pdf[f"a_{i}_{j}"]
+                a[:, i, i] += reg_param * pdf["n"]
+            b = pdf[[f"b_{i}" for i in range(rank)]].to_numpy(float)
+            vectors = solve_nonnegative(a, b).astype(np.float32)
+            yield pd.DataFrame({"id": pdf["userId"].astype("int32"), "features": list(vectors)})
     return solve
 
 
@@ -132,19 +140,25 @@ def model_with_users(spark: SparkSession, saved_model: str, users: DataFrame,
     return ALSModel.load(path)
 
 
-USER_EQUATIONS = "user_equations"
-LIVE_SNAPSHOT = "live_snapshot"
+def live_folder(spark: SparkSession, store: Store) -> str | None:
+    """Where the refresh of the saved model keeps its tables and its progress.
 
+    Sums over title factors mean nothing to another model, so each model has its own folder.
+    """
+    saved = model.saved_settings(spark, store.model)
+    return None if saved is None else store.table(f"live/{saved.version}")
 
-def seed_user_equations(spark: SparkSession, valid: DataFrame, store: Store) -> None:
-    """Store every user's history sums for the saved model's title factors."""
-    saved = model.load_model(store.model)
-    keyed.upsert(spark, normal_equations(valid, saved.itemFactors, saved.rank),
-                 store.table(USER_EQUATIONS), SNAPSHOT_KEYS)
 
+def seed_user_equations(spark: SparkSession, valid: DataFrame, store: Store) -> None:
+    """Store every user's sums over ``valid`` for the saved model, unless it has them.
 
-def seed_live_snapshot(spark: SparkSession, rows: DataFrame, store: Store) -> None:
-    keyed.upsert(spark, rows, store.table(LIVE_SNAPSHOT), SNAPSHOT_KEYS)
+    ``valid`` must not hold the lines that the refresh stream will read.
+    """
+    path = f"{live_folder(spark, store)}/{USER_EQUATIONS}"
+    if not keyed.exists(spark, path):
+        saved = model.load_model(store.model)
+        keyed.upsert(spark, normal_equations(valid, saved.itemFactors, saved.rank), path,
+                     SNAPSHOT_KEYS)
 
 
 def stream_equations(lines: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
@@ -153,40 +167,62 @@ def stream_equations(lines: DataFrame, item_factors: DataFrame, rank: int) -> Da
     return _sums(equation_terms(accepted, item_factors, rank), F.count(F.lit(1)))
 
 
-def refresh_users(stream_sums: DataFrame, batch_id: int, store: Store, catalog: DataFrame,
-                  k: int = 10, reg_param: float = model.REG_PARAM) -> None:
+def refresh_users(stream_sums: DataFrame, folder: str, saved_model: str, reg_param: float,
+                  catalog: DataFrame, k: int = 10) -> None:
     """Re-solve and re-rank the users whose stream sums changed."""
     spark = stream_sums.sparkSession
     changed = stream_sums.persist()
     try:
         if not changed.take(1):
             return
-        saved = model.load_model(store.model)
-        history = keyed.read_for_keys(spark, store.table(USER_EQUATIONS),
+        rank = model.load_model(saved_model).rank
+        history = keyed.read_for_keys(spark, f"{folder}/{USER_EQUATIONS}",
                                       changed.select("userId"), SNAPSHOT_KEYS)
         totals = add_equations(changed, history) if history is not None else changed
-        vectors = totals.mapInPandas(_solver(saved.rank, reg_param),
-                                     "id int, features array<float>")
-        scoring = model_with_users(spark, store.model, vectors,
-                                   store.table(f"refresh_models/batch_{batch_id}"))
-        flat = model.flatten_recs(scoring.recommendForAllUsers(k)).drop("pos")
-        rows = ranking.enrich_with_catalog(flat, catalog).select(
-            "movieId", "userId", "score", "title", "genres")
-        keyed.upsert(spark, rows, store.table(LIVE_SNAPSHOT), SNAPSHOT_KEYS)
+        vectors = totals.mapInPandas(_solver(rank, reg_param), "id int, features array<float>")
+        with files.scratch_folder(spark, folder) as scratch:
+            scoring = model_with_users(spark, saved_model, vectors, scratch)
+            flat = model.flatten_recs(scoring.recommendForAllUsers(k)).drop("pos")
+            rows = ranking.enrich_with_catalog(flat, catalog).select(*SNAPSHOT_COLUMNS)
+            keyed.upsert(spark, rows, f"{folder}/{REFRESHED}", SNAPSHOT_KEYS)
     finally:
         changed.unpersist()
 
 
 def refresh_stream(lines: DataFrame, store: Store, catalog: DataFrame,
-                   checkpoint_name: str = "refresh"):
-    """Keep stream sums in state and refresh changed users every micro-batch."""
-    saved = model.load_model(store.model)
+                   every: str | None = None) -> StreamingQuery:
+    """Keep stream sums in state and refresh changed users every micro-batch.
+
+    The stream belongs to the model saved when it starts: after a retrain, start it again,
+    and it reads all lines anew against the new title factors. With ``every`` (like
+    ``1 minute``) it keeps running and is returned at once.
+    """
+    spark = lines.sparkSession
+    saved, settings = model.load_model(store.model), model.saved_settings(spark, store.model)
+    folder = live_folder(spark, store)
     sums = stream_equations(lines, saved.itemFactors, saved.rank)
     writer = sums.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: refresh_users(df, bid, store, catalog))
-    return run_available(writer, store.checkpoint(checkpoint_name))
+        lambda df, _: refresh_users(df, folder, store.model, settings.reg_param, catalog))
+    checkpoint = f"{folder}/checkpoint"
+    return start_continuous(writer, checkpoint, every) if every else run_available(writer, checkpoint)
+
 
+def current_recommendations(spark: SparkSession, store: Store,
+                            users: DataFrame | None = None) -> DataFrame:
+    """The published snapshot, with refreshed users' rows in place of their published ones.
 
-def read_live_snapshot(spark: SparkSession, store: Store) -> DataFrame:
-    return keyed.read_keyed(spark, store.table(LIVE_SNAPSHOT)).select(
-        "movieId", "userId", "score", "title", "genres")
+    With ``users`` (``userId``), only their refreshed rows are read; the rows of all
+    others are as published.
+    """
+    published = files.parquet_parts_scan(spark, store.snapshot).select(*SNAPSHOT_COLUMNS)
+    folder = live_folder(spark, store)
+    path = f"{folder}/{REFRESHED}"
+    if folder is None or not keyed.exists(spark, path):
+        return published
+    refreshed = (keyed.read_keyed(spark, path) if users is None
+                 else keyed.read_for_keys(spark, path, users, SNAPSHOT_KEYS))
+    if refreshed is None:
+        return published
+    refreshed = refreshed.select(*SNAPSHOT_COLUMNS)
+    return published.join(refreshed.select("userId").distinct(), "userId", "left_anti") \
+        .select(*SNAPSHOT_COLUMNS).unionByName(refreshed)

@@ -105,5 +105,5 @@ def test_refresh_solver_reproduces_user_half_step(spark, fitted_planted):
 def test_solver_respects_bounds():
     a = np.array([[2.0, 0.5], [0.5, 1.0]])
     b = np.array([-1.0, 1.0])
-    x = refresh.solve_nonnegative(a, b)
-    assert x[0] == 0.0 and x[1] == pytest.approx(1.0)
+    x = refresh.solve_nonnegative(np.stack([a, np.eye(2)]), np.stack([b, -b]))
+    assert x[0] == pytest.approx([0.0, 1.0]) and x[1] == pytest.approx([1.0, 0.0])

@@ -146,7 +146,7 @@ def test_streamed_new_user_reaches_next_snapshot(spark, sf001, tmp_path):
 def test_refresh_changes_only_batch_users(spark, sf001, tmp_path):
     from marquee.operators import cleaning, model
     from marquee.plans.cleaning import valid_history
-    from marquee.plans.modeling import snapshot_rows
+    from marquee.plans.modeling import publish_snapshot, snapshot_rows
     from marquee.sources import tables
     from marquee.streaming import refresh
     from marquee.streaming.sources import landed_lines
@@ -156,9 +156,9 @@ def test_refresh_changes_only_batch_users(spark, sf001, tmp_path):
     valid = valid_history(spark, sf001)
     fitted = model.fit_factor_model(valid)
     model.save_model(fitted, store.model)
-    refresh.seed_live_snapshot(spark, snapshot_rows(fitted, catalog), store)
+    publish_snapshot(spark, snapshot_rows(fitted, catalog), store)
     refresh.seed_user_equations(spark, valid, store)
-    before = refresh.read_live_snapshot(spark, store).toPandas()
+    before = refresh.current_recommendations(spark, store).toPandas()
     inbox = tmp_path / "landed"
     inbox.mkdir()
     lines = spark.read.parquet(os.path.join(sf001, "rating_submissions.parquet")).limit(40)
@@ -166,7 +166,7 @@ def test_refresh_changes_only_batch_users(spark, sf001, tmp_path):
     batch_users = {r.userId for r in cleaning.accepted_submissions(lines)
                    .select("userId").distinct().collect()}
     refresh.refresh_stream(landed_lines(spark, str(inbox)), store, catalog)
-    after = refresh.read_live_snapshot(spark, store).toPandas()
+    after = refresh.current_recommendations(spark, store).toPandas()
     key = ["userId", "movieId"]
     untouched_before = before[~before.userId.isin(batch_users)].sort_values(key)
     untouched_after = after[~after.userId.isin(batch_users)].sort_values(key)
