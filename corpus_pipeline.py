@@ -20,6 +20,8 @@ from marquee.session import new_run_dir
 
 # A document stays if its words give some language at least this probability on average.
 LEAST_LANGUAGE_SCORE = 0.3
+# Documents are near copies if they share at least this percentage of their word shingles.
+NEAR_COPY_PERCENT = 80
 
 
 def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the least id."""
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, NEAR_COPY_PERCENT)
     kept = groups.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     # Rows that repeat an id are copies or share it by mistake; one of each id stays.
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])

@@ -8,8 +8,8 @@
    bounded and no pair is skipped.
 4. Confirmed links are joined into components.
 
-With 30 bands of 6 coordinates a pair at a similarity of 0.85 is missed with a
-probability below one in a million.
+Bands are as wide as the least similarity allows: a pair at that similarity is missed with
+a probability below one in a million (30 bands of 6 coordinates at 0.85, 36 of 5 at 0.80).
 """
 
 from __future__ import annotations
@@ -25,25 +25,31 @@ from pyspark.sql import functions as F
 from marquee.llm.bloom import maybe_listed
 from marquee.llm.components import connected
 from marquee.llm.fingerprints import lists, mix, slices, text_bytes
-from marquee.llm.sketch import BINS, band_codes, shingle_sets, sketches
+from marquee.llm.sketch import BINS, band_codes, band_rows, shingle_sets, sketches
 from marquee.session import ensure_checkpoint_dir
 
 SIMILAR_PERCENT = 85
 # Shingles in one block of a candidate group: 8 bytes each, plus a sketch per text.
 BLOCK_SHINGLES = 1_000_000
-# Pairs whose sketches agree in fewer coordinates are not compared in full. At a
-# similarity of 0.85 this is five standard deviations below the mean.
-AGREEING = int(0.717 * BINS)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def least_agreeing(percent: int) -> int:
+    """Pairs whose sketches agree in fewer coordinates are not compared in full.
+
+    At a similarity of ``percent`` this is five standard deviations below the mean.
+    """
+    similarity = percent / 100
+    return int(similarity * BINS - 5 * (similarity * (1 - similarity) * BINS) ** 0.5)
+
+
+def _measure(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         code, first = shingle_sets(*text_bytes(batch.column("text")))
         size = np.diff(first)
         total = np.append(np.uint64(0), np.cumsum(mix(code)))
         other = np.append(np.uint64(0), np.cumsum(mix(~code)))
         same = mix(total[first[1:]] - total[first[:-1]]) ^ (other[first[1:]] - other[first[:-1]])
-        bands = band_codes(sketches(code, first)).view(np.int64)
+        bands = band_codes(sketches(code, first), rows).view(np.int64)
         filled = np.repeat(size > 0, bands.shape[1])
         ends = np.append(0, np.cumsum((size > 0) * bands.shape[1]))
         yield pa.RecordBatch.from_arrays(
@@ -58,13 +64,13 @@ def _links_in_block(texts: pd.DataFrame, percent: int) -> pd.DataFrame:
     code, first = shingle_sets(*text_bytes(pa.array(texts["text"], pa.large_string())))
     sketch = (sketches(code, first) & np.uint64(255)).astype(np.uint8)
     size, keys = np.diff(first), texts["set_key"].to_numpy()
-    root = np.arange(len(texts))
+    root, agreeing = np.arange(len(texts)), least_agreeing(percent)
     for i in range(len(texts) - 1):
         others = np.flatnonzero(root != root[i])
         others = others[(others > i)
                         & (np.minimum(size[others], size[i]) * 100 >= percent * np.maximum(size[others], size[i]))]
         agree = (sketch[others] == sketch[i]).sum(axis=1)
-        near = others[agree >= AGREEING]
+        near = others[agree >= agreeing]
         if not len(near):
             continue
         own = code[first[i]:first[i + 1]]
@@ -91,8 +97,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    rows = band_rows(percent / 100)
     measured = texts.mapInArrow(
-        _measure, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>").checkpoint()
+        lambda batches: _measure(batches, rows),
+        "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>").checkpoint()
     filled = measured.where("n_shingles > 0")
     classes = filled.groupBy("set_key").agg(F.min("text_key").alias("text_key"),
                                             F.min("doc_id").alias("least_id"),

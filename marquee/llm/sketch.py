@@ -16,9 +16,9 @@ import numpy as np
 from marquee.llm.fingerprints import FOLDED, Spans, mix, spans, windows
 
 SHINGLE_WORDS = 5
-BAND_ROWS = 6
-BANDS = 30
-BINS = BAND_ROWS * BANDS
+BINS = 180
+# A pair at the least similarity shares no band with at most this probability.
+MISSED = 1e-6
 
 _SEEDS = np.random.default_rng(585).integers(1, 2**63, 2 * BINS, dtype=np.uint64)
 
@@ -78,10 +78,19 @@ def sketches(code: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_codes(sketch: np.ndarray) -> np.ndarray:
-    """One fingerprint for each band of ``BAND_ROWS`` coordinates, distinct between bands."""
-    parts = sketch.reshape(len(sketch), BANDS, BAND_ROWS)
+def band_rows(similarity: float) -> int:
+    """The most coordinates a band may have so that pairs of this similarity are found."""
+    for rows in range(BINS, 0, -1):
+        if (1 - similarity ** rows) ** (BINS // rows) <= MISSED:
+            return rows
+    raise ValueError(f"sketches of {BINS} coordinates can't find pairs at a similarity of {similarity}")
+
+
+def band_codes(sketch: np.ndarray, rows: int) -> np.ndarray:
+    """One fingerprint for each band of ``rows`` coordinates, distinct between bands."""
+    bands = BINS // rows
+    parts = sketch[:, :bands * rows].reshape(len(sketch), bands, rows)
     code = np.zeros(parts.shape[:2], dtype=np.uint64)
-    for k in range(BAND_ROWS):
+    for k in range(rows):
         code = mix(code ^ parts[:, :, k]) + np.uint64(k + 1)
-    return mix(code + np.arange(BANDS, dtype=np.uint64))
+    return mix(code + np.arange(bands, dtype=np.uint64))

@@ -15,15 +15,17 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marquee.llm.components import connected
 from marquee.llm.language import UNKNOWN, fit_languages, identify_languages
 from marquee.llm.line_frequency import filter_by_lines
 from marquee.llm.mixing import mix_sources
-from marquee.llm.near_dup import near_duplicate_groups
+from marquee.llm.near_dup import least_agreeing, near_duplicate_groups
 from marquee.llm.packing import best_fit_decreasing, least_sequences, pack_documents
 from marquee.llm.passages import remove_repeated_passages
 from marquee.llm.pseudonyms import Permutation, luhn_digit, pseudonymize
 from marquee.llm.quality import score_quality
+from marquee.llm.sketch import band_rows
 from marquee.llm.top_k import top_products
 from marquee.llm.url_filter import RULES, judge_urls
 
@@ -102,6 +104,24 @@ def test_near_duplicates_match_brute_force(docs):
     assert counted(near_duplicate_groups(docs)) == expected
 
 
+def test_corpus_drops_near_copies_from_four_fifths_on(spark):
+    rows = []
+    for k in range(40):
+        words = prose(1000 + k, 104).split()  # 100 shingles
+        # Two changed words give 10 new shingles (90 of 110 in common), three give 15 (85 of 115).
+        rows += [(3 * k, " ".join(words))]
+        for at, changed in ((1, (30, 60)), (2, (20, 50, 80))):
+            rows += [(3 * k + at, " ".join(f"new{at}x{i}" if i in changed else w for i, w in enumerate(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id for r in corpus_pipeline.deduplicate(spark, docs, "").collect()}
+    assert left == {i for i, _ in rows if i % 3 != 1}
+
+
+def test_sketches_find_pairs_at_the_least_similarity():
+    assert [band_rows(p / 100) for p in (80, 85)] == [5, 6]
+    assert [least_agreeing(p) for p in (80, 85)] == [117, 129]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     found = {r.node: r.root for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
