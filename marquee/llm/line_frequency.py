@@ -92,10 +92,10 @@ def filter_by_lines(docs: DataFrame, host: str = "source", common_texts: int = C
     """Judge every row of ``docs`` (``doc_id``, ``text`` and the ``host`` column).
 
     A line that more than ``common_texts`` distinct texts of a host hold, and more than
-    ``common_share`` of its documents, is taken out of all but one of these texts. Documents
+    ``common_share`` of its distinct texts, is taken out of all but one of these texts. Documents
     that keep under half of their words are depleted and rejected, as are those that
     fail the base rules (under 20 words, or over 30% of the words in repeated windows).
-    Exact copies count as one text, so copying a document does not reject it. Null and
+    Exact copies count as one text, so copying a document neither rejects it nor shields the lines of others. Null and
     empty texts have no words and fail; a null host is a host of its own.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -105,11 +105,11 @@ def filter_by_lines(docs: DataFrame, host: str = "source", common_texts: int = C
                       "n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<long>").checkpoint()
     texts = measured.groupBy("host", "text_key").agg(
         F.count("*").alias("copies"), F.first(F.arrays_zip("lines", "line_words")).alias("lines"))
-    hosts = measured.groupBy("host").agg(F.count("*").alias("host_docs"))
+    hosts = texts.groupBy("host").agg(F.count("*").alias("host_texts"))
     lines = texts.select("host", "text_key", F.inline("lines")).withColumnRenamed("lines", "line")
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("n_texts"), F.min("text_key").alias("keeper"))
               .where(F.col("n_texts") > common_texts).join(hosts, "host")
-              .where(F.col("n_texts") > common_share * F.col("host_docs")).select("host", "line", "keeper"))
+              .where(F.col("n_texts") > common_share * F.col("host_texts")).select("host", "line", "keeper"))
     removed = (lines.join(common, ["host", "line"]).where(F.col("text_key") != F.col("keeper"))
                .groupBy("host", "text_key").agg(F.sum("line_words").alias("n_common_words")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -82,6 +82,14 @@ def test_common_lines_deplete_documents(spark):
     assert found[99] and sum(found[i] for i in range(40)) == 1
 
 
+def test_copies_of_a_page_do_not_shield_common_lines(spark):
+    notice = " ".join(f"notice{k}" for k in range(30))
+    rows = [(i, notice + "\n" + prose(i, 25), "a") for i in range(40)] + [(100 + i, prose(99, 60), "a") for i in range(500)]
+    found = filter_by_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), common_share=0.1)
+    kept = {r.doc_id for r in found.where("kept").collect()}
+    assert len(kept) == 501 and len(kept & set(range(40))) == 1
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = []
     for i, text in texts():
