@@ -34,7 +34,9 @@ SECRET = re.compile(r"((?:token|secret|key|password)\s*[=:]\s*[\"'])([0-9a-f]{16
 IP = re.compile(r"(?<![\w.])(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})(?!\.?\d|[A-Za-z_])")
 DATE = re.compile(r"(?<![\w/.-])(?:(\d{4})(-)(\d\d)-(\d\d)|(\d\d)([/.])(\d\d)\6(\d{4}))(?![/.-]?\w)")
 PHONE = re.compile(r"(?<![\w+])(\+\d{1,3})((?:[ .-]?\(?\d{2,4}\)?){2,5})(?!\w)")
-CARD = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![.-]?\w)")
+# Cards may have other numbers next to them, so this takes whole rows of digit groups.
+CARDS = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![.-]?\w)")
+GROUP = re.compile(r"\d+")
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -71,6 +73,31 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def card_places(row: str) -> list[tuple[int, int]]:
+    """Where cards of 13 to 19 digits may be in a row of digit groups, the likeliest first.
+
+    Undivided numbers come first, then groups as cards have them: four digits or more, then
+    three or more each. Smaller groups count only if they fill the row from its start, or
+    from the end of such a place: among all their runs some would be valid by chance.
+    """
+    groups = [m.span() for m in GROUP.finditer(row)]
+    places, free = [], 0
+    for i, (start, end) in enumerate(groups):
+        digits, usual, found = 0, end - start >= 4, []
+        for j in range(i, len(groups)):
+            width = groups[j][1] - groups[j][0]
+            digits, usual = digits + width, usual and (j == i or width >= 3)
+            if digits > 19:
+                break
+            if digits >= 13:
+                found.append((0 if j == i else 1 if usual else 2, -digits, start, groups[j][1], j))
+        places += [p for p in found if p[0] < 2]
+        if i >= free and found:
+            places += [p for p in found[-1:] if p[0] == 2]
+            free = found[-1][4] + 1
+    return [(start, end) for _, _, start, end, _ in sorted(places)]
+
+
 def _refill(form: str, digits: str) -> str:
     """``form`` with its digits replaced in order."""
     fresh = iter(digits)
@@ -136,18 +163,23 @@ class Pseudonymizer:
         self.found += 1
         return match[1] + _refill(match[2], self._digits(digits, f"phone{match[1]}"))
 
-    def card(self, match: re.Match) -> str:
-        """13 to 19 digits with a valid check digit, which the pseudonym has too."""
-        digits = re.sub(r"\D", "", match[0])
-        if luhn_digit(digits[:-1]) != digits[-1]:
-            return match[0]
-        self.found += 1
-        fresh = self._digits(digits[:-1], "card")
-        return _refill(match[0], fresh + luhn_digit(fresh))
+    def cards(self, match: re.Match) -> str:
+        """Numbers with a valid check digit, which the pseudonyms have too."""
+        row, taken = match[0], bytearray(len(match[0]))
+        out = list(row)
+        for start, end in card_places(row):
+            digits = re.sub(r"\D", "", row[start:end])
+            if any(taken[start:end]) or luhn_digit(digits[:-1]) != digits[-1]:
+                continue
+            self.found += 1
+            taken[start:end] = b"\1" * (end - start)
+            fresh = self._digits(digits[:-1], "card")
+            out[start:end] = _refill(row[start:end], fresh + luhn_digit(fresh))
+        return "".join(out)
 
     def replace(self, text: str) -> str:
         for form, change in ((SECRET, self.secret), (ADDRESS, self.address), (IP, self.ip), (DATE, self.date),
-                             (PHONE, self.phone), (CARD, self.card)):
+                             (PHONE, self.phone), (CARDS, self.cards)):
             text = form.sub(change, text)
         return text
 

@@ -23,7 +23,7 @@ from marquee.llm.mixing import mix_sources
 from marquee.llm.near_dup import least_agreeing, near_duplicate_groups
 from marquee.llm.packing import best_fit_decreasing, least_sequences, pack_documents
 from marquee.llm.passages import remove_repeated_passages
-from marquee.llm.pseudonyms import Permutation, luhn_digit, pseudonymize
+from marquee.llm.pseudonyms import Permutation, Pseudonymizer, luhn_digit, pseudonymize
 from marquee.llm.quality import score_quality
 from marquee.llm.sketch import band_rows
 from marquee.llm.top_k import top_products
@@ -242,6 +242,22 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert found[4].text is None and found[5].text == "" and found[6].n_replaced == 2
 
 
+@pytest.mark.parametrize("text", [
+    "card {} 123", "card {} 12/27", "order 12 {}", "order 12 {} 123", "5 2027 {} 99 1", "{} {} 123", "12345-{} 1", "2024-02-29 {}"])
+@pytest.mark.parametrize("card", ["4532015112830366", "4532 0151 1283 0366", "3782-822463-10005"])
+def test_cards_next_to_other_numbers(text, card):
+    names = Pseudonymizer("secret")
+    alone = names.replace(card)
+    assert alone != card
+    assert names.replace(text.format(card, card)).endswith(text.format(alone, alone)[10 * text.startswith("2024"):])
+
+
+def test_rows_of_small_numbers_are_no_cards():
+    rng = np.random.default_rng(5)
+    rows = [" ".join(map(str, rng.integers(1, 100, 10))) for _ in range(1000)]
+    assert sum(Pseudonymizer("secret").replace(row) != row for row in rows) < 200
+
+
 def test_languages_on_unseen_words(spark):
     rng = np.random.default_rng(3)
     parts = {"aa": ["ba", "lo", "mi"], "bb": ["krz", "sch", "unt"]}
