@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.language import UNKNOWN, fit_languages, identify_languages, learnable
 from marquee.llm.mixing import mix_sources
-from marquee.llm.near_dup import near_duplicate_groups
+from marquee.llm.near_dup import near_duplicate_members
 from marquee.llm.packing import pack_documents
 from marquee.llm.pseudonyms import pseudonymize, session_key
 from marquee.session import new_run_dir
@@ -32,11 +32,16 @@ def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the least id."""
-    groups = near_duplicate_groups(docs, NEAR_COPY_PERCENT)
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    # Rows that repeat an id are copies or share it by mistake; one of each id stays.
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies, that with the least id.
+
+    Documents with different texts stay, also if they share an id or have none.
+    """
+    members = near_duplicate_members(docs, NEAR_COPY_PERCENT)
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("kept_id"), "text_key")).alias("first")
+    kept = members.groupBy(F.coalesce("group_key", F.xxhash64("doc_id", "text_key"))).agg(first) \
+        .select("first.kept_id", "first.text_key")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("text_key"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def protect(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -86,13 +86,11 @@ def _links_in_block(texts: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": keys[moved], "b": keys[root[moved]]})
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+def near_duplicate_members(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``near_duplicate_groups`` without ``kept``, but with keys that hold for any ids.
 
-    Texts are linked if 100 * common shingles >= ``percent`` * shingles of both.
-    ``component_id`` is the least ``doc_id`` a document reaches over links, ``kept`` marks
-    that document. Null, empty and blank texts have no shingles and stay alone. Null ids
-    never name a component that has others. Rows that repeat are members like any other.
+    ``text_key`` is the ``xxhash64`` of the text. ``group_key`` is the same for all rows
+    that are linked, whatever their ids, and null for texts without shingles.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -130,15 +128,28 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
     least = (classes.select("set_key", "least_id").join(joined, F.col("set_key") == F.col("node"))
              .select("set_key", "root", "least_id"))
     named = least.join(least.groupBy("root").agg(F.min("least_id").alias("component_id")), "root") \
-        .select("set_key", "component_id")
+        .select("set_key", "root", "component_id")
     own = classes.select("set_key", "least_id").join(named, "set_key", "left") \
-        .select("set_key", F.coalesce("component_id", "least_id").alias("component_id"))
-    return (measured.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
+        .select("set_key", F.coalesce("root", "set_key").alias("group_key"),
+                F.coalesce("component_id", "least_id").alias("component_id"))
+    return (measured.select("doc_id", "text_key", "n_shingles",
+                            F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
             .join(own, "set_key", "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "text_key", "n_shingles", "group_key",
                     F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+                    .alias("component_id")))
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    Texts are linked if 100 * common shingles >= ``percent`` * shingles of both.
+    ``component_id`` is the least ``doc_id`` a document reaches over links, ``kept`` marks
+    that document. Null, empty and blank texts have no shingles and stay alone. Null ids
+    never name a component that has others. Rows that repeat are members like any other.
+    """
+    return near_duplicate_members(docs, percent).select("doc_id", "n_shingles", "component_id") \
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,6 +125,16 @@ def test_corpus_drops_near_copies_from_four_fifths_on(spark):
     assert left == {i for i, _ in rows if i % 3 != 1}
 
 
+def test_corpus_keeps_different_texts_of_one_id(spark):
+    near = prose(1, 200).split()
+    near[100] = "other"
+    rows = [(None, prose(1, 200)), (None, " ".join(near)), (None, prose(2, 200)), (7, prose(3, 200)), (7, prose(4, 200)),
+            (7, prose(4, 200)), (8, prose(4, 200)), (9, prose(2, 200))]
+    left = corpus_pipeline.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    ids = Counter(r.doc_id for r in left)
+    assert ids == {None: 1, 7: 2, 9: 1} and len({r.text for r in left}) == 4
+
+
 def test_sketches_find_pairs_at_the_least_similarity():
     assert [band_rows(p / 100) for p in (80, 85)] == [5, 6]
     assert [least_agreeing(p) for p in (80, 85)] == [117, 129]
