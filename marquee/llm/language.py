@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from marquee.llm.fingerprints import slices, spans, text_bytes
 
 UNKNOWN = "und"
-# Bounds of the fitted model: labelled texts read, and words kept for each language.
+# Bounds of the fitted model for each language: labelled texts read, and words kept.
 MOST_TEXTS = 20_000
 MOST_WORDS = 20_000
 LONGEST_NGRAM = 4
@@ -147,14 +147,15 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, most_texts: int = MOST_TEXTS, most_words: int = MOST_WORDS) -> LanguageModel:
-    """Fit on ``text`` and ``lang`` of about ``most_texts`` rows, chosen by a hash of the text.
+    """Fit on ``text`` and ``lang`` of about ``most_texts`` rows of each language, chosen by a hash of the text.
 
     The most frequent ``most_words`` words of each language are kept; rows with a null in
     either column are ignored.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    part = min(1.0, most_texts / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_texts"))
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(
+        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n_texts") < most_texts * 1_000_000)
     counts = chosen.mapInArrow(_count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     kept = counts.withColumn("rank", rank).where(F.col("rank") <= most_words).select("lang", "word", "n").toPandas()

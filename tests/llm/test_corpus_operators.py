@@ -284,6 +284,12 @@ def test_languages_on_unseen_words(spark):
     assert all(r.lang_pred == r.expected and 0 <= r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned_from_large_samples(spark):
+    rows = [(prose(k, 5), "common") for k in range(2000)] + [(f"rare{k}", f"rare{k}") for k in range(5)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), most_texts=50)
+    assert model.languages == ["common", *(f"rare{k}" for k in range(5))]
+
+
 def test_quality_of_held_out_texts(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
