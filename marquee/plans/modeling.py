@@ -183,8 +183,8 @@ def recommend_for_recent_raters(spark: SparkSession, tables_dir: str) -> DataFra
     raters = accepted_lines(spark, tables_dir).select("userId").distinct()
     targets = raters.join(fitted.userFactors.select(F.col("id").alias("userId")), "userId",
                           "left_semi")
-    # A longer list than needed, since Spark ML puts the larger id first on ties.
-    listed = model.flatten_recs(model.recommend_for_users(fitted, targets, 30)).drop("pos")
+    # The same titles as in recommend_top_k; only their order changes, since Spark ML puts the larger id first on ties.
+    listed = model.flatten_recs(model.recommend_for_users(fitted, targets, 10)).drop("pos")
     return model.rank_rows(listed, 10).select("userId", "movieId", "score", "pos")
 
 

@@ -77,6 +77,20 @@ def test_recent_raters_get_ties_by_title(spark, sf001):
     assert (ordered.groupby("userId").cumcount() + 1 == ordered["pos"]).all()
 
 
+def test_recent_raters_get_their_own_top_ten_when_titles_tie(spark, sf001, tmp_path):
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    history = spark.createDataFrame([(1, k, 4.0, at) for k in range(1, 41)],
+                                    spark.read.parquet(f"{sf001}/rating_history.parquet").schema)
+    history.write.parquet(f"{tmp_path}/rating_history.parquet")
+    spark.createDataFrame([("a.csv", 1, "1", "1", "4.0", "2020-01-02 00:00:00", at)],
+                          spark.read.parquet(f"{sf001}/rating_submissions.parquet").schema) \
+        .write.parquet(f"{tmp_path}/rating_submissions.parquet")
+    found = modeling.recommend_for_recent_raters(spark, str(tmp_path)).collect()
+    fitted = modeling.model.fit_factor_model(cleaning.valid_history(spark, str(tmp_path)))
+    top = modeling.model.flatten_recs(modeling.model.recommend_top_k(fitted, 10)).collect()
+    assert len(found) == 10 and {r.movieId for r in found} == {r.movieId for r in top}
+
+
 def test_history_changes_read_the_two_latest_runs(spark, sf001):
     found = modeling.rec_history_changes(spark, sf001)
     counts = {r["change"]: r["count"] for r in found.groupBy("change").count().collect()}
