@@ -20,6 +20,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.fingerprints import mix, run_codes, slices, text_bytes
 from marquee.llm.perfect_hash import PerfectHash
-from marquee.llm.tokens import _WORD_BYTE, PATTERN, REMEMBERED
+from marquee.llm.tokens import _WORD_BYTE, PATTERN
 from marquee.session import ensure_checkpoint_dir
 
 # Pairs in a shard on average, and shards in one broadcast: 17 bytes a pair, some 70 MB.
@@ -40,6 +41,8 @@ LOOKUP_SHARDS = 64
 # Counted pairs in one leaf of the tree of sums, and vectors summed at once.
 LEAF_ROWS = 1_000_000
 FAN_IN = 32
+# Text encoded in one call.
+CALL_BYTES = 1 << 12
 # Distinct pairs a task holds before it passes their counts on.
 HELD_PAIRS = 2_000_000
 
@@ -47,37 +50,37 @@ TOTALS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 RESULT = f"doc_id long, {', '.join(f'{name} long' for name in TOTALS)}, groups_sha256 string"
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(np.ones(min(len(values), 1), dtype=bool), values[1:] != values[:-1])]
+
+
 class Chunks:
     """Distinct stretches of text in a batch with the tokens of both tokenizers.
 
-    A single blank before a word starts a token in both, so texts are cut there and each
-    distinct stretch is encoded once. ``which`` lists the stretches of all rows in order,
-    ``first`` the place of each row's first one. Rows that can't be aligned have none.
+    ``a`` and ``b`` hold the ids of all stretches in order, ``ends`` where each stretch ends in
+    bytes. ``which`` lists the stretches of all rows in order, ``first`` the place of each row's first one.
     """
 
-    def __init__(self, which: np.ndarray, first: np.ndarray, a: list[list[int]], b: list[list[int]],
+    def __init__(self, which: np.ndarray, first: np.ndarray, ends: np.ndarray, a: np.ndarray, b: np.ndarray,
                  a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
-        self.which, self.first = which, first
-        self.a_first = np.append(0, np.cumsum([len(ids) for ids in a], dtype=np.int64))
-        self.b_first = np.append(0, np.cumsum([len(ids) for ids in b], dtype=np.int64))
-        self.a = np.fromiter((i for ids in a for i in ids), np.int64, self.a_first[-1])
-        self.b = np.fromiter((i for ids in b for i in ids), np.int64, self.b_first[-1])
-        self.a_end, self.b_end = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
+        self.which, self.first, self.a, self.b = which, first, a, b
+        self.a_end, self.b_end = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
+        self.a_first = np.append(0, np.searchsorted(self.a_end, ends, "right"))
+        self.b_first = np.append(0, np.searchsorted(self.b_end, ends, "right"))
         # Tokens of B that overlap a token of A: from the first that ends after it starts.
-        low = np.searchsorted(self.b_end, np.append(0, self.a_end[:-1]), "right")[:len(self.a)]
-        high = np.searchsorted(np.append(0, self.b_end[:-1])[:len(self.b)], self.a_end, "left")
-        self.a_links = high - low
-        place = np.arange(self.a_links.sum()) - np.repeat(np.cumsum(self.a_links) - self.a_links, self.a_links)
-        self.links = np.repeat(self.a, self.a_links) << 32 | self.b[np.repeat(low, self.a_links) + place]
-        self.links_first = np.append(0, np.cumsum(self.a_links))[self.a_first]
-
-    def link_rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.a_first) - 1), np.diff(self.links_first))
+        low = np.searchsorted(self.b_end, np.append(0, self.a_end[:-1])[:len(a)], "right")
+        high = np.searchsorted(np.append(0, self.b_end[:-1])[:len(b)], self.a_end, "left")
+        size = high - low
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        self.links = np.repeat(a, size) << 32 | b[np.repeat(low, size) + place]
+        self.links_first = np.append(0, np.cumsum(size))[self.a_first]
 
     def groups(self) -> tuple[np.ndarray, list[str]]:
         """The number of groups in each stretch, and the groups written out."""
-        a_cut = np.flatnonzero(np.isin(self.a_end, self.b_end, assume_unique=True)) + 1
-        b_cut = np.flatnonzero(np.isin(self.b_end, self.a_end, assume_unique=True)) + 1
+        a_cut = np.flatnonzero(self.b_end[np.searchsorted(self.b_end, self.a_end)] == self.a_end) + 1
+        b_cut = np.flatnonzero(self.a_end[np.searchsorted(self.a_end, self.b_end)] == self.b_end) + 1
         a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
         written, i, j = [], 0, 0
         for to_i, to_j in zip(a_cut.tolist(), b_cut.tolist(), strict=True):
@@ -88,7 +91,11 @@ class Chunks:
 
 
 class TwoTokenizers:
-    """Both tokenizers, from ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model`` in a folder."""
+    """Both tokenizers, from ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model`` in a folder.
+
+    A blank between a character other than a blank and one that is no white space starts a token in
+    both. So texts are cut there, and each distinct stretch of a batch is encoded once, many in a call.
+    """
 
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
@@ -100,14 +107,23 @@ class TwoTokenizers:
         self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.a_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.b_sizes = np.array([len(piece) for piece in self.b_bytes], np.int64)
-        self.known: dict[int, tuple[list[int], list[int]] | None] = {}
 
-    def _learn(self, keys: list[int], texts: list[str]) -> None:
-        for key, text, b in zip(keys, texts, self.b.encode(texts, num_threads=1), strict=True):
-            same = b"".join([self.b_bytes[i] for i in b]) == f" {text}".encode()
-            self.known[key] = (self.a.encode_ordinary(f" {text}"), b) if same else None
+    def _encode(self, stretches: list[bytes], a: list[list[int]], b: list[list[int]]) -> list[bool]:
+        """Add the ids of some stretches; tells which of them B leaves as they are."""
+        raw = b" " + b" ".join(stretches)
+        text = raw.decode("utf-8", "replace")
+        ids = self.b.encode(text[1:])
+        if b"".join([self.b_bytes[i] for i in ids]) == raw:
+            a.append(self.a.encode_ordinary(text))
+            b.append(ids)
+            return [True] * len(stretches)
+        if len(stretches) == 1:
+            return [False]
+        half = len(stretches) // 2
+        return self._encode(stretches[:half], a, b) + self._encode(stretches[half:], a, b)
 
     def encode(self, texts: pa.Array) -> Chunks:
+        """Tokens of all rows; rows with a stretch that a tokenizer alters have none."""
         data, offsets = text_bytes(texts)
         filled = np.diff(offsets) > 0
         begin, last = offsets[:-1][filled], offsets[1:][filled] - 1
@@ -118,21 +134,29 @@ class TwoTokenizers:
         start = np.sort(np.append(begin, np.flatnonzero(cut) + 1))
         end = np.append(start[1:], len(data))[:len(start)]
         end[:-1] -= cut[start[1:] - 1]
-        code, at, which = np.unique(run_codes(data, start, end), return_index=True, return_inverse=True)
-        keys, raw = code.tolist(), data.tobytes()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        self._learn([keys[k] for k in new], [raw[start[i]:end[i]].decode() for i in at[new].tolist()])
-        tokens = [self.known[key] for key in keys]
-        # A row with a stretch that a tokenizer alters is left out as a whole.
-        altered = np.append(0, np.cumsum(np.array([x is None for x in tokens], dtype=np.int64)[which]))
+        _, at, which = np.unique(run_codes(data, start, end), return_index=True, return_inverse=True)
+        # Stretches that begin with white space or end with a blank can't stand next to others.
+        odd = ~_WORD_BYTE[data[start[at]]] | blank[end[at] - 1]
+        order = np.argsort(odd, kind="stable")
+        low, high = start[at[order]], end[at[order]]
+        call = np.cumsum(high - low) // CALL_BYTES + np.cumsum(odd[order])
+        raw, a, b, same = data.tobytes(), [], [], []
+        edges = [0, *(np.flatnonzero(np.diff(call)) + 1).tolist(), len(low)]
+        for i, j in pairwise(edges):
+            if j > i:
+                same += self._encode([raw[x:y] for x, y in zip(low[i:j].tolist(), high[i:j].tolist(), strict=True)], a, b)
+        same, rank = np.array(same, dtype=bool), np.argsort(order)
+        which = rank[which]
+        altered = np.append(0, np.cumsum(~same[which]))
         first = np.searchsorted(start, offsets)
         kept = altered[first[1:]] == altered[first[:-1]]
         size = np.diff(first)
         return Chunks(which[np.repeat(kept, size)], np.append(0, np.cumsum(size * kept)),
-                      [x[0] if x else [] for x in tokens], [x[1] if x else [] for x in tokens],
-                      self.a_sizes, self.b_sizes)
+                      np.cumsum((high - low + 1) * same), _flat(a), _flat(b), self.a_sizes, self.b_sizes)
+
+
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(np.array(ids, np.int64) for ids in lists)])
 
 
 def _spots(pairs: np.ndarray) -> np.ndarray:
@@ -156,11 +180,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         chunks = tokenizers.encode(batch.column("text"))
         pairs, pair = np.unique(chunks.links, return_inverse=True)
         n = len(chunks.a_first) - 1
-        held = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(chunks.first)) * n + chunks.which)
+        held = _distinct(np.repeat(np.arange(batch.num_rows), np.diff(chunks.first)) * n + chunks.which)
         row, chunk = held // max(n, 1), held % max(n, 1)
         links = np.diff(chunks.links_first)[chunk]
         place = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
-        found = np.unique(np.repeat(row, links) * len(pairs) + pair[np.repeat(chunks.links_first[chunk], links) + place])
+        found = _distinct(np.repeat(row, links) * len(pairs) + pair[np.repeat(chunks.links_first[chunk], links) + place])
         keys.append(pairs)
         counts.append(np.bincount(found % max(len(pairs), 1), minlength=len(pairs)))
         if sum(map(len, keys)) > HELD_PAIRS:
