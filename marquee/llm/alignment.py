@@ -46,6 +46,9 @@ CALL_BYTES = 1 << 12
 # Distinct pairs a task holds before it passes their counts on.
 HELD_PAIRS = 2_000_000
 
+# Decimal digits of every id, padded with zero bytes.
+DIGITS = np.arange(1 << 16).astype("S5").view(np.uint8).reshape(-1, 5)
+
 TOTALS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 RESULT = f"doc_id long, {', '.join(f'{name} long' for name in TOTALS)}, groups_sha256 string"
 
@@ -77,17 +80,20 @@ class Chunks:
         self.links = np.repeat(a, size) << 32 | b[np.repeat(low, size) + place]
         self.links_first = np.append(0, np.cumsum(size))[self.a_first]
 
-    def groups(self) -> tuple[np.ndarray, list[str]]:
-        """The number of groups in each stretch, and the groups written out."""
-        a_cut = np.flatnonzero(self.b_end[np.searchsorted(self.b_end, self.a_end)] == self.a_end) + 1
-        b_cut = np.flatnonzero(self.a_end[np.searchsorted(self.a_end, self.b_end)] == self.b_end) + 1
-        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
-        written, i, j = [], 0, 0
-        for to_i, to_j in zip(a_cut.tolist(), b_cut.tolist(), strict=True):
-            written.append(f"{','.join(a[i:to_i])}|{','.join(b[j:to_j])}")
-            i, j = to_i, to_j
-        edges = np.searchsorted(a_cut, self.a_first, "right")
-        return np.diff(edges), [";".join(written[i:j]) for i, j in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+    def groups(self) -> tuple[np.ndarray, list[bytes]]:
+        """The number of groups in each stretch, and the groups written out, each closed by a semicolon."""
+        a_closes = self.b_end[np.searchsorted(self.b_end, self.a_end)] == self.a_end
+        b_closes = self.a_end[np.searchsorted(self.a_end, self.b_end)] == self.b_end
+        a_cut, b_cut = (np.append(0, np.flatnonzero(closes) + 1) for closes in (a_closes, b_closes))
+        # Tokens of B follow those of A in their group.
+        a_place = np.arange(len(self.a)) + b_cut[np.cumsum(a_closes) - a_closes]
+        b_place = np.arange(len(self.b)) + a_cut[np.cumsum(b_closes) - b_closes + 1]
+        rows = np.zeros((len(self.a) + len(self.b), DIGITS.shape[1] + 1), np.uint8)
+        rows[a_place, :-1], rows[b_place, :-1] = DIGITS[self.a], DIGITS[self.b]
+        rows[a_place, -1], rows[b_place, -1] = np.where(a_closes, ord("|"), ord(",")), np.where(b_closes, ord(";"), ord(","))
+        ends = np.append(0, np.cumsum((rows != 0).sum(axis=1)))[self.a_first + self.b_first].tolist()
+        written = rows[rows != 0].tobytes()
+        return np.diff(np.searchsorted(a_cut[1:], self.a_first, "right")), [written[i:j] for i, j in pairwise(ends)]
 
 
 class TwoTokenizers:
@@ -291,8 +297,8 @@ def _rate(batches: Iterator[pa.RecordBatch], folder: str, table: object) -> Iter
         each = [np.diff(chunks.a_first), np.diff(chunks.b_first), n_groups, np.diff(chunks.links_first), *map(np.diff, sums)]
         totals = [np.append(0, np.cumsum(values[chunks.which]))[chunks.first] for values in each]
         which, edges = chunks.which.tolist(), chunks.first.tolist()
-        digests = [hashlib.sha256(";".join([written[k] for k in which[i:j]]).encode()).hexdigest() if j > i else ""
-                   for i, j in zip(edges[:-1], edges[1:], strict=True)]
+        digests = [hashlib.sha256(b"".join([written[k] for k in which[i:j]])[:-1]).hexdigest() if j > i else ""
+                   for i, j in pairwise(edges)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(np.diff(total)) for total in totals),
                                           pa.array(digests, pa.string())], ["doc_id", *TOTALS, "groups_sha256"])
 
