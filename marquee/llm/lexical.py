@@ -33,7 +33,7 @@ TOP = 10
 BLOCK_ITEMS = 256
 LEAF_DOCS = 32
 # Documents times terms in one tree: 4 bytes each.
-TREE_CELLS = 1 << 24
+TREE_CELLS = 1 << 23
 # Impact of a term: 10**9 * tf div (1000 * tf + 8 * m), where m is 10 for a text without terms and
 # 100 for one of average length.
 IMPACT, TF_SCALE, LENGTH_SCALE = 1_000_000_000, 1000, 8
