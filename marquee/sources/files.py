@@ -2,7 +2,7 @@
 
 CSV is read and written with ``"`` as both quote and escape character, so a
 title holding commas and doubled quotes survives a round trip instead of
-spilling into the next column.
+spilling into the next column. An empty field is NULL, a quoted one is empty text.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructType
 from marquee import schemas
 from marquee.functions.format import format_rating_time, format_rating_value
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "encoding": "UTF-8"}
 
@@ -45,25 +47,39 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(place, True)
 
 
-def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV with every column as text (no inference)."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+def files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The text files under ``path``, by whether a quoted field of theirs holds a line break.
 
+    Such a file has a line with an odd number of quotes. The lines are read in splits, however
+    large the files are.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    found = spark.read.text(path).groupBy(F.col("_metadata.file_path").alias("file")) \
+        .agg(F.max(quotes % 2 == 1).alias("broken")).collect()
+    return {broken: sorted(unquote(row.file) for row in found if row.broken == broken) for broken in (False, True)}
 
-def csv_scan_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read header CSV with a declared schema; bad fields become NULL."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE") \
-        .schema(schema).csv(path)
 
+def csv_scan_typed(spark: SparkSession, path: str, schema: StructType, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read header CSV with a declared schema, changing no value.
 
-def csv_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write header CSV that quotes and escapes embedded quotes.
-
-    ``quoteAll`` keeps leading and trailing blanks inside quotes, and an empty
-    string distinct from NULL.
+    A field that doesn't fit its type becomes NULL, or ends the read if ``mode`` is ``FAILFAST``. Only
+    files with line breaks inside fields are read whole; all others are split among tasks.
     """
-    (df.write.mode(mode).options(**CSV_OPTIONS).option("quoteAll", "true")
-     .option("emptyValue", '""').csv(path))
+    # The text that stands for NULL must not occur in the files, so it is new each time.
+    reader = spark.read.options(**CSV_OPTIONS).options(nullValue=uuid.uuid4().hex, emptyValue="", mode=mode).schema(schema)
+    parts = [reader.option("multiLine", broken).csv(files)
+             for broken, files in files_by_line_breaks(spark, path).items() if files]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
+def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:
+    """Read header CSV with every column as text, named by the header."""
+    return csv_scan_typed(spark, path, spark.read.options(**CSV_OPTIONS).csv(path).schema)
+
+
+def csv_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write header CSV from which ``csv_scan_typed`` gets the same values back."""
+    df.write.mode(mode).options(**CSV_OPTIONS).options(nullValue="", emptyValue='""').csv(path)
 
 
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
