@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 GAP_SECONDS = 30 * 60
 
-SESSION_SCHEMA = ("userId INT, session_start TIMESTAMP, session_end TIMESTAMP, "
-                  "n_ratings BIGINT, mean_rating DOUBLE")
+FRAGMENT_SCHEMA = "userId INT, start BIGINT, end BIGINT, n BIGINT, total DOUBLE"
 
 
 def chunk_of(ts: F.Column) -> F.Column:
@@ -34,7 +33,7 @@ def chunk_of(ts: F.Column) -> F.Column:
 
 
 def session_fragments(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Stages 0-1: (userId, chunk, start, end, n, total) per run within an hour."""
+    """Stages 0-1: (userId, start, end, n, total) per run within an hour."""
     seconds = (lines.groupBy("userId", F.col("timestamp").cast("long").alias("ts"))
                .agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
                .withColumn("chunk", chunk_of(F.timestamp_seconds("ts"))))
@@ -46,11 +45,14 @@ def session_fragments(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataF
     return (numbered.groupBy("userId", "chunk", "frag")
             .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
                  F.sum("c").alias("n"), F.sum("s").alias("total"))
-            .drop("frag"))
+            .drop("chunk", "frag"))
 
 
-def sessions_from_fragments(fragments: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Stage 2: chain fragments into sessions per user."""
+def chained(fragments: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Stage 2: join each user's fragments into longest runs, which are fragments again.
+
+    Fragments may overlap, as those of lines that came in different batches do.
+    """
     w = Window.partitionBy("userId").orderBy("start", "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     marked = fragments.withColumn(
@@ -58,14 +60,17 @@ def sessions_from_fragments(fragments: DataFrame, gap_seconds: int = GAP_SECONDS
     numbered = marked.withColumn(
         "sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy("userId", "sid")
-            .agg(F.min("start").alias("s"), F.max("end").alias("e"),
-                 F.sum("n").alias("n_ratings"), F.sum("total").alias("total"))
-            .select("userId", F.timestamp_seconds("s").alias("session_start"),
-                    F.timestamp_seconds("e").alias("session_end"),
-                    F.col("n_ratings").cast("long").alias("n_ratings"),
-                    (F.col("total") / F.col("n_ratings")).alias("mean_rating")))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.sum("n").alias("n"), F.sum("total").alias("total")).drop("sid"))
+
+
+def as_sessions(runs: DataFrame) -> DataFrame:
+    """Chained fragments as sessions: start, end, count and mean."""
+    return runs.select("userId", F.timestamp_seconds("start").alias("session_start"),
+                       F.timestamp_seconds("end").alias("session_end"), F.col("n").alias("n_ratings"),
+                       (F.col("total") / F.col("n")).alias("mean_rating"))
 
 
 def rating_sessions(lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Sessions of (userId, timestamp, rating) lines: start, end, count, mean."""
-    return sessions_from_fragments(session_fragments(lines, gap_seconds), gap_seconds)
+    return as_sessions(chained(session_fragments(lines, gap_seconds), gap_seconds))

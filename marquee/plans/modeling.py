@@ -29,6 +29,8 @@ EVALUATION_JDBC_TABLE = "evaluation_log"
 HISTORY_JDBC_TABLE = "recommendation_history"
 TUNING_RANKS = (5, 10, 20)
 TUNING_REGS = (0.01, 0.1, 1.0)
+QUARTERS = tuple(dt.date(year, month, 1) for year, month in
+                 ((2025, 1), (2025, 4), (2025, 7), (2025, 10), (2026, 1), (2026, 4)))
 
 
 def _store(spark: SparkSession, store: Store | None, label: str) -> Store:
@@ -108,15 +110,15 @@ def publish_and_record(spark: SparkSession, tables_dir: str,
 
 
 def evaluate_on(spark: SparkSession, valid: DataFrame, store: Store, method: str = "random",
-                seed: int = model.SEED, at: dt.datetime | None = None) -> DataFrame:
+                seed: int = model.SEED, at: dt.datetime | None = None, **params: int) -> DataFrame:
     """Hold out a fifth of ``valid``, fit on the rest, append (rmse, evaluation_time).
 
     ``method="random"`` splits rows with ``randomSplit`` (seeded);
-    ``method="hash"`` uses the partitioning-independent pair hash. Returns
-    this run's row as read back from the evaluation log.
+    ``method="hash"`` uses the partitioning-independent pair hash. ``params`` are further settings of
+    the fit. Returns this run's row as read back from the evaluation log.
     """
     train, test = cleaning.train_test_split(valid, (0.8, 0.2), seed, method)
-    fitted = model.fit_factor_model(train, seed=seed)
+    fitted = model.fit_factor_model(train, seed=seed, **params)
     scored = model.score_pairs(fitted, test)
     at = at or run_time()
     row = stamp_run_time(metrics.rmse(scored).select("rmse"), "evaluation_time", at)
@@ -132,7 +134,7 @@ def evaluate_and_log(spark: SparkSession, tables_dir: str, store: Store | None =
 
 
 def evaluate_from_store(spark: SparkSession, store: Store, method: str = "random",
-                        seed: int = model.SEED) -> DataFrame:
+                        seed: int = model.SEED, **params: int) -> DataFrame:
     """Evaluate on the store's ratings table (bulk load plus streamed rows).
 
     The result also goes to the reporting database, for its dashboard.
@@ -140,7 +142,7 @@ def evaluate_from_store(spark: SparkSession, store: Store, method: str = "random
     ensure_checkpoint_dir(spark)
     at = run_time()
     row = evaluate_on(spark, cleaning.valid_ratings(ingest.ratings_table(spark, store)), store,
-                      method, seed, at)
+                      method, seed, at, **params)
     report_run(row, store, EVALUATION_JDBC_TABLE, "evaluation_time", at)
     return row
 
@@ -154,6 +156,64 @@ def record_published(spark: SparkSession, published: DataFrame, store: Store) ->
     return history
 
 
+def scheduled_run(spark: SparkSession, valid: DataFrame, catalog: DataFrame, store: Store,
+                  **params: int) -> DataFrame:
+    """Evaluate, refit on everything, publish and report, all under one run time.
+
+    The held-out error goes to the evaluation log, the refitted model replaces the saved one, its top
+    ten replace the published snapshot, and both results are appended to the reporting database.
+    ``params`` are settings of the fits, such as ``num_blocks``. Returns one row on this run.
+    """
+    ensure_checkpoint_dir(spark)
+    at = run_time()
+    evaluated = evaluate_on(spark, valid, store, at=at, **params)
+    report_run(evaluated, store, EVALUATION_JDBC_TABLE, "evaluation_time", at)
+    fitted = model.fit_factor_model(valid, **params)
+    model.save_model(fitted, store.model)
+    published = publish_snapshot(spark, snapshot_rows(fitted, catalog), store)
+    history = append_rec_history(spark, published, store, at)
+    run = history.where(F.col(RUN) == F.unix_micros(F.lit(at)))
+    report_run(run, store, HISTORY_JDBC_TABLE, "prediction_timestamp", at)
+    # Every valid user and title trains, so the model's vectors count them.
+    row = (at, evaluated.first()["rmse"], fitted.userFactors.count(), fitted.itemFactors.count(), run.count())
+    return spark.createDataFrame([row], "run_time timestamp, rmse double, n_users long, n_titles long, n_published long")
+
+
+def scheduled_training_run(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """The scheduled job as a whole, on the valid rating history."""
+    st = _store(spark, store, "scheduled-run")
+    return scheduled_run(spark, valid_history(spark, tables_dir), tables.film_catalog(spark, tables_dir), st)
+
+
+def backtest_quarter(valid: DataFrame, start: dt.date, **params: int) -> tuple:
+    """How well a model of all ratings before a quarter predicts the quarter's ratings."""
+    day = F.to_date("timestamp")
+    train = valid.where(day < F.lit(start))
+    test = valid.where((day >= F.lit(start)) & (day < F.add_months(F.lit(start), 3)))
+    n_train, mean = train.agg(F.count("*"), F.avg("rating")).first()
+    n_test, n_scored, rmse, mean_rmse = test.count(), 0, None, None
+    if n_train and n_test:
+        scored = model.score_pairs(model.fit_factor_model(train, **params), test)
+        errors = (F.sqrt(F.avg((F.col("rating") - guess) ** 2)) for guess in (F.col("prediction"), F.lit(mean)))
+        n_scored, rmse, mean_rmse = scored.agg(F.count("*"), *errors).first()
+    return start, n_train, n_test, n_scored, rmse, mean_rmse
+
+
+def model_backtest(spark: SparkSession, tables_dir: str, quarters: tuple[dt.date, ...] = QUARTERS,
+                   parallelism: int = 3) -> DataFrame:
+    """Train before each quarter, test on it: one row per quarter, a few fitted at a time.
+
+    Each model sees earlier ratings only, so later ones never change a quarter's row. ``mean_rmse`` is the
+    error of always predicting the mean training rating.
+    """
+    ensure_checkpoint_dir(spark)
+    valid = valid_history(spark, tables_dir)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(lambda start: backtest_quarter(valid, start), quarters))
+    return spark.createDataFrame(rows, "quarter_start date, n_train long, n_test long, n_scored long, "
+                                       "rmse double, mean_rmse double")
+
+
 def _hash_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_history(spark, tables_dir).withColumn("is_train", is_train())
 
@@ -234,14 +294,14 @@ def retrain_after_stream(spark: SparkSession, tables_dir: str,
                             st)
 
 
-def retrain_from_store(spark: SparkSession, store: Store, catalog: DataFrame) -> DataFrame:
+def retrain_from_store(spark: SparkSession, store: Store, catalog: DataFrame, **params: int) -> DataFrame:
     """Retrain on the store's ratings table (bulk load plus streamed batches).
 
     This is the scheduled retrain: whatever the ingest stream appended is in
     the table, so users first seen in the stream get recommendations here.
     """
     ensure_checkpoint_dir(spark)
-    fitted = model.fit_factor_model(cleaning.valid_ratings(ingest.ratings_table(spark, store)))
+    fitted = model.fit_factor_model(cleaning.valid_ratings(ingest.ratings_table(spark, store)), **params)
     model.save_model(fitted, store.model)
     return publish_snapshot(spark, snapshot_rows(fitted, catalog), store)
 

@@ -1,44 +1,32 @@
-"""Stateful streaming aggregates kept current in keyed tables.
+"""Stateful streaming aggregates kept current in tables.
 
 Each job runs a Structured Streaming aggregation in update mode: Spark's
 state store (checkpointed, exactly once) holds the running aggregate per key,
 and every micro-batch emits the keys it changed with their complete current
-values. ``foreachBatch`` upserts those rows into a keyed Parquet table, so
-the table is current after every micro-batch, a replayed batch rewrites the
-same values, and the result does not depend on how input is split into
-batches. State holds one entry per key (day, hour and reason, title, or
+values. ``foreachBatch`` writes those rows as the batch's partition, and readers
+take the newest row of each key. So the table is current after every micro-batch, a
+replayed batch rewrites the same values, and the result does not depend on how input is
+split into batches. State holds one entry per key (day, hour and reason, title, or
 user-title-time), which grows with the key space, not with the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning
-from marquee.sources import keyed
+from marquee.sources import batches
 from marquee.streaming.sources import run_available
 
 LATE_AFTER = "7 days"
 
 
-def _upsert_sink(path: str, keys: list[str], buckets: int | None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads its input more than once; materialise the
-        # micro-batch so the stateful aggregation runs once per batch.
-        rows = batch.persist()
-        try:
-            keyed.upsert(batch.sparkSession, rows, path, keys, buckets)
-        finally:
-            rows.unpersist()
-    return sink
-
-
-def run_keyed_aggregate(aggregated: DataFrame, path: str, keys: list[str], checkpoint: str,
-                        buckets: int | None = None):
-    """Run an update-mode aggregation into a keyed table until caught up."""
+def run_keyed_aggregate(aggregated: DataFrame, path: str, keys: list[str], checkpoint: str):
+    """Run an update-mode aggregation into a table with one current row per key, until caught up."""
+    newest = batches.newest(*keys)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(
-        _upsert_sink(path, keys, buckets))
+        lambda rows, batch_id: batches.write_batch(rows, path, batch_id, newest))
     return run_available(writer, checkpoint)
 
 
@@ -63,50 +51,35 @@ def monitor_by_rating_day(lines: DataFrame) -> DataFrame:
 MONITOR_COLUMNS = ["window_start", "window_end", "n_ratings", "mean_rating", "n_late"]
 
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    """True when an append-only Parquet folder has at least one data file."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(
-        s.getPath().getName().endswith(".parquet") for s in fs.listStatus(hpath))
+DAILY = batches.newest("window_start")
 
 
-def _monitor_sink(daily_path: str, closed_path: str, buckets: int | None):
-    """Upsert changed days, then append days whose on-time window has closed.
+def _monitor_sink(daily_path: str, closed_path: str):
+    """Write changed days, then those whose on-time window has closed.
 
     A day's on-time lines land at most seven days after it ends, so once the
     latest landing seen passes that point its on-time count and mean are
-    final, unless files arrive out of landing order. A day is appended to the
+    final, unless files arrive out of landing order. A day is added to the
     closed-days table when it closes, and again, as a correction, whenever its
-    on-time count or mean changes later; the row with the most ratings is the
-    latest. Replays append nothing. Late lines keep counting in ``n_late`` of
-    the current table.
+    on-time count changes later; the row of the newest batch holds. Late lines keep counting in
+    ``n_late`` of the current table.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist()
-        try:
-            keyed.upsert(spark, rows, daily_path, ["window_start"], buckets)
-        finally:
-            rows.unpersist()
-        if not keyed.exists(spark, daily_path):
+        batches.write_batch(batch, daily_path, batch_id, DAILY)
+        if not batches.exists(spark, daily_path):
             return
-        daily = keyed.read_keyed(spark, daily_path)
+        daily = batches.read_current(spark, daily_path, DAILY)
         horizon = daily.select(F.max("last_landed")).scalar()
-        closed = daily.where(F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") <= horizon)
-        if _has_rows(spark, closed_path):
-            emitted = spark.read.parquet(closed_path).select("window_start", "n_ratings")
-            closed = closed.join(emitted, ["window_start", "n_ratings"], "left_anti")
-        (closed.select(*MONITOR_COLUMNS[:4]).write.mode("append").parquet(closed_path))
+        closed = daily.where(F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER}") <= horizon).select(*MONITOR_COLUMNS[:4])
+        known = batches.read_current(spark, closed_path, DAILY, closed.schema).select("window_start", "n_ratings")
+        batches.write_batch(closed.join(known, known.columns, "left_anti"), closed_path, batch_id, DAILY)
     return sink
 
 
-def run_daily_monitor(aggregated: DataFrame, daily_path: str, closed_path: str,
-                      checkpoint: str, buckets: int | None = None):
-    """Keep the per-day monitor current and emit each closed day, with corrections."""
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(
-        _monitor_sink(daily_path, closed_path, buckets))
+def run_daily_monitor(aggregated: DataFrame, daily_path: str, closed_path: str, checkpoint: str):
+    """Keep the per-day monitor current and add each closed day, with corrections."""
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(_monitor_sink(daily_path, closed_path))
     return run_available(writer, checkpoint)
 
 
@@ -144,7 +117,3 @@ def first_landed_copies(lines: DataFrame) -> DataFrame:
             .select("userId", "movieId", "timestamp", F.col("f.rating").alias("rating"),
                     F.col("f.file_name").alias("file_name"), F.col("f.line_no").alias("line_no"),
                     F.col("f.landed_at").alias("landed_at")))
-
-
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    return keyed.read_keyed(spark, path, schema)

@@ -11,21 +11,23 @@ Y^T Y and Y^T r. So nothing rescans a user's history:
 
 * When a model is published, every user's sums over the history are
   computed once (a grouped aggregate with map-side partial aggregation, so a
-  heavy account is reduced before the shuffle) into a user-bucketed table.
+  heavy account is reduced before the shuffle) into a table partitioned by user.
 * A streaming aggregation keeps each user's sums over streamed ratings in
   the state store; each micro-batch emits the users it changed.
-* For those users only, history sums (read from their buckets) and stream
+* For those users only, history sums (read from their partitions) and stream
   sums are added, the small (rank x rank) problems are solved in
   ``mapInPandas`` by projected coordinate descent, the new vectors are
   scored against all title factors by Spark ML's blocked top-k, and the
   users' new rows take the place of their published ones in lookups.
 
-Titles first seen in the stream wait for the next full retrain.
+Titles first seen in the stream wait for the next full retrain. A refresh works on its own copy of
+the title factors, so a retrain under way never mixes two models; ``serve_refresh`` then goes over
+to the new one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,14 +37,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import cleaning, model, ranking
-from marquee.sources import files, keyed
+from marquee.sources import batches, files
 from marquee.sources.store import Store
 from marquee.streaming.sources import run_available, start_continuous
 
-SNAPSHOT_KEYS = ["userId"]
 SNAPSHOT_COLUMNS = ["movieId", "userId", "score", "title", "genres"]
 USER_EQUATIONS = "user_equations"
 REFRESHED = "refreshed"
+OWN_MODEL = "model"
+# Partitions of the history sums; a batch reads those of its users.
+USER_PARTS = 256
+NEWEST = batches.newest("userId")
 
 
 def equation_terms(ratings: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
@@ -129,13 +134,15 @@ def solve_user_factors(ratings: DataFrame, item_factors: DataFrame, rank: int =
     return eq.mapInPandas(_solver(rank, reg_param), "id int, features array<float>")
 
 
-def model_with_users(spark: SparkSession, saved_model: str, users: DataFrame,
-                     path: str) -> ALSModel:
+def _copy_titles(spark: SparkSession, source: str, path: str) -> None:
+    """Copy a saved model without its users."""
+    spark.read.text(f"{source}/metadata").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+    spark.read.parquet(f"{source}/itemFactors").write.mode("overwrite").parquet(f"{path}/itemFactors")
+
+
+def model_with_users(spark: SparkSession, saved_model: str, users: DataFrame, path: str) -> ALSModel:
     """A model folder holding the saved title factors and the given user vectors."""
-    spark.read.text(f"{saved_model}/metadata").coalesce(1).write.mode("overwrite") \
-        .text(f"{path}/metadata")
-    spark.read.parquet(f"{saved_model}/itemFactors").write.mode("overwrite") \
-        .parquet(f"{path}/itemFactors")
+    _copy_titles(spark, saved_model, path)
     users.write.mode("overwrite").parquet(f"{path}/userFactors")
     return ALSModel.load(path)
 
@@ -149,16 +156,30 @@ def live_folder(spark: SparkSession, store: Store) -> str | None:
     return None if saved is None else store.table(f"live/{saved.version}")
 
 
+def _part(user: str) -> F.Column:
+    return F.pmod(user, F.lit(USER_PARTS)).alias("part")
+
+
 def seed_user_equations(spark: SparkSession, valid: DataFrame, store: Store) -> None:
-    """Store every user's sums over ``valid`` for the saved model, unless it has them.
+    """Keep the saved model's title factors, and every user's sums over ``valid``, unless they are there.
 
     ``valid`` must not hold the lines that the refresh stream will read.
     """
-    path = f"{live_folder(spark, store)}/{USER_EQUATIONS}"
-    if not keyed.exists(spark, path):
+    folder = live_folder(spark, store)
+    path = f"{folder}/{USER_EQUATIONS}"
+    if not files.path_exists(spark, f"{path}/_SUCCESS"):
+        _copy_titles(spark, store.model, f"{folder}/{OWN_MODEL}")
         saved = model.load_model(store.model)
-        keyed.upsert(spark, normal_equations(valid, saved.itemFactors, saved.rank), path,
-                     SNAPSHOT_KEYS)
+        sums = normal_equations(valid, saved.itemFactors, saved.rank).select("*", _part("userId"))
+        sums.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(path)
+
+
+def history_equations(spark: SparkSession, folder: str, users: DataFrame) -> DataFrame:
+    """The given users' sums over the history, read from their partitions alone."""
+    # At most USER_PARTS numbers come to the driver.
+    parts = [row.part for row in users.select(_part("userId")).distinct().collect()]
+    return spark.read.parquet(f"{folder}/{USER_EQUATIONS}").where(F.col("part").isin(parts)).drop("part") \
+        .join(users.select("userId").distinct(), "userId", "left_semi")
 
 
 def stream_equations(lines: DataFrame, item_factors: DataFrame, rank: int) -> DataFrame:
@@ -167,24 +188,22 @@ def stream_equations(lines: DataFrame, item_factors: DataFrame, rank: int) -> Da
     return _sums(equation_terms(accepted, item_factors, rank), F.count(F.lit(1)))
 
 
-def refresh_users(stream_sums: DataFrame, folder: str, saved_model: str, reg_param: float,
-                  catalog: DataFrame, k: int = 10) -> None:
+def refresh_users(stream_sums: DataFrame, batch_id: int, folder: str, reg_param: float, catalog: DataFrame,
+                  k: int = 10) -> None:
     """Re-solve and re-rank the users whose stream sums changed."""
     spark = stream_sums.sparkSession
     changed = stream_sums.persist()
     try:
-        if not changed.take(1):
+        if changed.isEmpty():
             return
-        rank = model.load_model(saved_model).rank
-        history = keyed.read_for_keys(spark, f"{folder}/{USER_EQUATIONS}",
-                                      changed.select("userId"), SNAPSHOT_KEYS)
-        totals = add_equations(changed, history) if history is not None else changed
+        rank = sum(name.startswith("b_") for name in changed.columns)
+        totals = add_equations(changed, history_equations(spark, folder, changed))
         vectors = totals.mapInPandas(_solver(rank, reg_param), "id int, features array<float>")
         with files.scratch_folder(spark, folder) as scratch:
-            scoring = model_with_users(spark, saved_model, vectors, scratch)
+            scoring = model_with_users(spark, f"{folder}/{OWN_MODEL}", vectors, scratch)
             flat = model.flatten_recs(scoring.recommendForAllUsers(k)).drop("pos")
             rows = ranking.enrich_with_catalog(flat, catalog).select(*SNAPSHOT_COLUMNS)
-            keyed.upsert(spark, rows, f"{folder}/{REFRESHED}", SNAPSHOT_KEYS)
+            batches.write_batch(rows, f"{folder}/{REFRESHED}", batch_id, NEWEST)
     finally:
         changed.unpersist()
 
@@ -193,20 +212,39 @@ def refresh_stream(lines: DataFrame, store: Store, catalog: DataFrame,
                    every: str | None = None) -> StreamingQuery:
     """Keep stream sums in state and refresh changed users every micro-batch.
 
-    The stream belongs to the model saved when it starts: after a retrain, start it again,
-    and it reads all lines anew against the new title factors. With ``every`` (like
-    ``1 minute``) it keeps running and is returned at once.
+    The stream belongs to the model saved when it starts, and the users' sums must be there. For
+    another model it reads all lines anew. With ``every`` (like ``1 minute``) it keeps running and is
+    returned at once.
     """
     spark = lines.sparkSession
-    saved, settings = model.load_model(store.model), model.saved_settings(spark, store.model)
-    folder = live_folder(spark, store)
-    sums = stream_equations(lines, saved.itemFactors, saved.rank)
+    settings, folder = model.saved_settings(spark, store.model), live_folder(spark, store)
+    titles = spark.read.parquet(f"{folder}/{OWN_MODEL}/itemFactors")
+    rank = len(titles.first()["features"])
+    sums = stream_equations(lines, titles, rank)
     writer = sums.writeStream.outputMode("update").foreachBatch(
-        lambda df, _: refresh_users(df, folder, store.model, settings.reg_param, catalog))
+        lambda df, batch_id: refresh_users(df, batch_id, folder, settings.reg_param, catalog))
     checkpoint = f"{folder}/checkpoint"
     return start_continuous(writer, checkpoint, every) if every else run_available(writer, checkpoint)
 
 
+def serve_refresh(spark: SparkSession, store: Store, start: Callable[[], StreamingQuery],
+                  look_seconds: float = 30) -> None:
+    """Keep refreshing, and go over to each newly saved model within ``look_seconds``.
+
+    ``start`` begins a continuous refresh for the model that is saved then. Until the refresh of a new
+    model has caught up, lookups give its published snapshot. Ends when the stream is stopped.
+    """
+    while True:
+        version, query = model.saved_settings(spark, store.model).version, start()
+        while not query.awaitTermination(look_seconds):
+            saved = model.saved_settings(spark, store.model)
+            if saved is not None and saved.version != version:
+                query.stop()
+                break
+        else:
+            return
+
+
 def current_recommendations(spark: SparkSession, store: Store,
                             users: DataFrame | None = None) -> DataFrame:
     """The published snapshot, with refreshed users' rows in place of their published ones.
@@ -217,12 +255,8 @@ def current_recommendations(spark: SparkSession, store: Store,
     published = files.parquet_parts_scan(spark, store.snapshot).select(*SNAPSHOT_COLUMNS)
     folder = live_folder(spark, store)
     path = f"{folder}/{REFRESHED}"
-    if folder is None or not keyed.exists(spark, path):
-        return published
-    refreshed = (keyed.read_keyed(spark, path) if users is None
-                 else keyed.read_for_keys(spark, path, users, SNAPSHOT_KEYS))
-    if refreshed is None:
+    if folder is None or not batches.exists(spark, path):
         return published
-    refreshed = refreshed.select(*SNAPSHOT_COLUMNS)
+    refreshed = batches.read_current(spark, path, NEWEST, of=users).select(*SNAPSHOT_COLUMNS)
     return published.join(refreshed.select("userId").distinct(), "userId", "left_anti") \
         .select(*SNAPSHOT_COLUMNS).unionByName(refreshed)

@@ -204,12 +204,12 @@ def test_current_ratings_merge_replay_is_a_no_op(spark, sf001, tmp_path):
     from marquee.streaming import state_tables
 
     path = str(tmp_path / "current")
-    state_tables.seed_current_ratings(spark, valid_history(spark, sf001), path)
+    state_tables.seed_current_ratings(valid_history(spark, sf001), path)
     lines = spark.read.parquet(os.path.join(sf001, "rating_submissions.parquet"))
-    state_tables.merge_current_batch(lines, path)
+    state_tables.merge_current_batch(lines, 0, path)
     once = state_tables.read_current_ratings(spark, path)
     once_rows = sorted(map(tuple, once.collect()), key=str)
-    state_tables.merge_current_batch(lines, path)
+    state_tables.merge_current_batch(lines, 0, path)
     twice_rows = sorted(map(tuple, state_tables.read_current_ratings(spark, path).collect()),
                         key=str)
     assert once_rows == twice_rows
