@@ -65,7 +65,7 @@ def load_model(path: str) -> ALSModel:
 def saved_settings(spark: SparkSession, path: str) -> Row | None:
     """``version`` and ``reg_param`` of the saved model, or None before the first one."""
     folder = f"{path}/{SETTINGS}"
-    return spark.read.parquet(folder).first() if files.path_exists(spark, folder) else None
+    return spark.read.parquet(folder).first() if files.path_exists(spark, f"{folder}/_SUCCESS") else None
 
 
 def factor_table(model: ALSModel) -> DataFrame:
