@@ -46,7 +46,7 @@ USER_EQUATIONS = "user_equations"
 REFRESHED = "refreshed"
 OWN_MODEL = "model"
 # Partitions of the history sums; a batch reads those of its users.
-USER_PARTS = 256
+USER_PARTS = 64
 NEWEST = batches.newest("userId")
 
 
