@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.llm.fingerprints import slices, spans, text_bytes
+from marquee.session import ensure_checkpoint_dir
 
 UNKNOWN = "und"
 # Bounds of the fitted model for each language: labelled texts read, and words kept.
 MOST_TEXTS = 20_000
 MOST_WORDS = 20_000
+MOST_NGRAMS = 50_000
 LONGEST_NGRAM = 4
 LEAST_NGRAM_COUNT = 3
 SMOOTHING = 0.5
-SLOTS = 1 << 19
 
 # Words are runs of letters; beyond ASCII every byte counts as part of one.
 NO_LETTER = np.ones(256, dtype=bool)
@@ -48,53 +50,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(n.astype(np.int64))], ["lang", "word", "n"])
 
 
-def _ngrams(word: str) -> Iterator[list[str]]:
-    """At every place of the word, its n-grams from the longest to the single character."""
-    word = f" {word} "
-    for i in range(len(word) - 1):
-        yield [word[i:i + n] for n in range(min(LONGEST_NGRAM, len(word) - i), 0, -1)]
+def _ngrams(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """N-grams of each language's words with their counts, from single characters to the longest."""
+    for part in parts:
+        found: Counter[tuple[str, str]] = Counter()
+        for lang, word, n in zip(part["lang"], part["word"], part["n"], strict=True):
+            word = f" {word} "
+            for i in range(len(word) - 1):
+                for size in range(1, min(LONGEST_NGRAM, len(word) - i) + 1):
+                    found[lang, word[i:i + size]] += n
+        yield pd.DataFrame([(lang, gram, n) for (lang, gram), n in found.items()], columns=["lang", "word", "n"])
 
 
 class LanguageModel:
     """Log frequencies of words and n-grams per language.
 
-    ``counts`` has rows of language, word and count. An unseen word scores, at each of its
-    places, the longest n-gram known there.
+    ``words`` and ``grams`` have columns ``lang``, ``word`` and ``n``. An unseen word scores, at each
+    of its places, the longest n-gram known there.
     """
 
-    def __init__(self, counts: list[tuple[str, str, int]]) -> None:
-        self.languages = sorted({lang for lang, _, _ in counts})
-        place = {lang: i for i, lang in enumerate(self.languages)}
-        words: dict[str, np.ndarray] = {}
-        ngrams: Counter[tuple[str, int]] = Counter()
-        for lang, word, n in counts:
-            words.setdefault(word, np.zeros(len(place)))[place[lang]] += n
-            for grams in _ngrams(word):
-                for gram in grams:
-                    ngrams[gram, place[lang]] += n
-        table = np.array(list(words.values())).reshape(len(words), len(place))
-        self.words = self._logs(table)
-        data, offsets = _lower(pa.array(list(words), pa.string()))
-        found = spans(data, offsets, NO_LETTER)
-        order = np.argsort(table[found.row].sum(axis=1), kind="stable")  # frequent words win a slot
-        self.slot_code, self.slot_word = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
-        slot = (found.code[order] % np.uint64(SLOTS)).astype(np.int64)
-        self.slot_code[slot], self.slot_word[slot] = found.code[order], found.row[order]
-
-        total = Counter()
-        for (gram, _), n in ngrams.items():
-            total[gram] += n
-        self.gram_place = {gram: i for i, gram in enumerate(g for g, n in total.items() if n >= LEAST_NGRAM_COUNT)}
-        table = np.zeros((len(self.gram_place), len(place)))
-        for (gram, lang), n in ngrams.items():
-            if gram in self.gram_place:
-                table[self.gram_place[gram], lang] = n
-        self.grams = self._logs(table)
-
-    @staticmethod
-    def _logs(table: np.ndarray) -> np.ndarray:
-        smooth = table + SMOOTHING
-        return np.log(smooth / smooth.sum(axis=0))
+    def __init__(self, words: pd.DataFrame, grams: pd.DataFrame) -> None:
+        self.languages = sorted(words["lang"].unique())
+        texts, self.words = self._logs(words)
+        found = spans(*_lower(pa.array(texts, pa.string())), NO_LETTER)
+        order = np.argsort(found.code)
+        self.codes, self.code_word = found.code[order], found.row[order]
+        texts, self.grams = self._logs(grams)
+        self.gram_place = {gram: i for i, gram in enumerate(texts)}
+
+    def _logs(self, counts: pd.DataFrame) -> tuple[list[str], np.ndarray]:
+        """The distinct texts in order, and their smoothed log frequencies in each language."""
+        texts, row = np.unique(counts["word"].to_numpy(object), return_inverse=True)
+        table = np.full((len(texts), len(self.languages)), SMOOTHING)
+        np.add.at(table, (row, np.searchsorted(self.languages, counts["lang"].to_numpy(object))), counts["n"].to_numpy(float))
+        return texts.tolist(), np.log(table / table.sum(axis=0))
 
     def unseen(self, words: list[str]) -> np.ndarray:
         """Mean log frequency of the longest known n-grams of each word."""
@@ -117,9 +106,10 @@ class LanguageModel:
         """Each text's language, and the mean probability that its words give that language."""
         data, offsets = _lower(texts)
         words = spans(data, offsets, NO_LETTER)
-        slot = (words.code % np.uint64(SLOTS)).astype(np.int64)
-        known = self.slot_code[slot] == words.code
-        which = self.slot_word[slot]
+        # Each distinct word is looked up once.
+        code, place = np.unique(words.code, return_inverse=True)
+        near = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        known, which = (self.codes[near] == code)[place], self.code_word[near][place]
         _, at, new = np.unique(words.code[~known], return_index=True, return_inverse=True)
         at, raw = np.flatnonzero(~known)[at], data.tobytes()
         extra = self.unseen([raw[a:b].decode("utf-8", "replace")
@@ -149,17 +139,21 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, most_texts: int = MOST_TEXTS, most_words: int = MOST_WORDS) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of about ``most_texts`` rows of each language, chosen by a hash of the text.
 
-    The most frequent ``most_words`` words of each language are kept; rows with a null in
-    either column are ignored.
+    The most frequent ``most_words`` words of each language are kept, and its most frequent n-grams,
+    counted in all words of the sample. Rows with a null in either column are ignored.
     """
+    ensure_checkpoint_dir(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n_texts"))
     chosen = labelled.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n_texts") < most_texts * 1_000_000)
-    counts = chosen.mapInArrow(_count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = chosen.mapInArrow(_count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
+    grams = counts.mapInPandas(_ngrams, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")) \
+        .where(F.col("n") >= LEAST_NGRAM_COUNT)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    kept = counts.withColumn("rank", rank).where(F.col("rank") <= most_words).select("lang", "word", "n").toPandas()
-    return LanguageModel(list(kept.sort_values(["lang", "word"]).itertuples(index=False, name=None)))
+    words, grams = (table.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank").toPandas()
+                    for table, most in ((counts, most_words), (grams, MOST_NGRAMS)))
+    return LanguageModel(words, grams)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -60,15 +60,19 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), flat], ["doc_id", "features"])
 
 
+# Feature rows, and the share of all rows that each stands for.
+Sample = tuple[np.ndarray, np.ndarray]
+
+
 class QualityModel:
     """An additive logistic model: every measure is cut into bins with a weight each."""
 
-    def __init__(self, good: np.ndarray, unlabelled: np.ndarray, prior: float) -> None:
-        both = np.concatenate([good, unlabelled])
-        self.edges = [np.unique(np.quantile(column, CUTS)) for column in both.T]
+    def __init__(self, good: Sample, unlabelled: Sample, prior: float) -> None:
+        both, shares = (np.concatenate(parts) for parts in zip(good, unlabelled, strict=True))
+        self.edges = [np.unique(np.quantile(column, CUTS, weights=shares, method="inverted_cdf")) for column in both.T]
         self.begin = np.append(0, np.cumsum([len(e) + 1 for e in self.edges]))[:-1]
         self.weights, self.bias = np.zeros(sum(len(e) + 1 for e in self.edges)), 0.0
-        self._fit(self._places(good), self._places(unlabelled), prior)
+        self._fit((self._places(good[0]), good[1]), (self._places(unlabelled[0]), unlabelled[1]), prior)
 
     def _places(self, rows: np.ndarray) -> np.ndarray:
         return np.column_stack([b + np.searchsorted(e, column, "right")
@@ -77,8 +81,9 @@ class QualityModel:
     def _logit(self, places: np.ndarray) -> np.ndarray:
         return self.weights[places].sum(axis=1) + self.bias
 
-    def _fit(self, good: np.ndarray, unlabelled: np.ndarray, prior: float) -> None:
+    def _fit(self, good: Sample, unlabelled: Sample, prior: float) -> None:
         """Minimise the non-negative risk by Adam steps over both samples."""
+        (good, of_good), (unlabelled, of_all) = good, unlabelled
         size = len(self.weights)
         mean, square = np.zeros(size + 1), np.zeros(size + 1)
 
@@ -88,10 +93,10 @@ class QualityModel:
         for step in range(1, STEPS + 1):
             on_good, on_all = self._logit(good), self._logit(unlabelled)
             p_good, p_all = _sigmoid(on_good), _sigmoid(on_all)
-            as_bad = np.logaddexp(0, on_all).mean() - prior * np.logaddexp(0, on_good).mean()
-            bad = pull(unlabelled, p_all / len(p_all)) - prior * pull(good, p_good / len(p_good))
+            as_bad = np.logaddexp(0, on_all) @ of_all - prior * np.logaddexp(0, on_good) @ of_good
+            bad = pull(unlabelled, p_all * of_all) - prior * pull(good, p_good * of_good)
             if as_bad >= 0:
-                slope = prior * pull(good, (p_good - 1) / len(p_good)) + bad
+                slope = prior * pull(good, (p_good - 1) * of_good) + bad
             else:
                 slope = -bad
             slope[:-1] += SHRINK * self.weights
@@ -108,19 +113,42 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def _sample(rows: DataFrame, most: int) -> np.ndarray:
-    """The features of about ``most`` rows, chosen by a hash of their features."""
-    part = min(1.0, most / max(1, rows.count()))
-    kept = rows.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < int(part * 1_000_000)) \
-        .select("features").toPandas()["features"]
-    return np.stack(kept.to_numpy()) if len(kept) else np.zeros((0, 0))
+def _sample(rows: DataFrame, most: int) -> Sample:
+    """At most ``most`` distinct feature rows, and the share of all rows that each stands for.
+
+    Equal rows count as one with a weight. The more copies a row has, the likelier it is drawn, so a
+    text with a large part of the corpus is always there, once. Rows are drawn by a hash, in the order of
+    exponential waiting times; the first one left out tells how likely each was, which corrects the weights.
+    """
+    chance = (F.shiftrightunsigned(F.xxhash64("features"), 11) + 0.5) / 2.0 ** 53
+    drawn = rows.groupBy("features").agg(F.count("*").alias("n")) \
+        .select("features", "n", (-F.log(chance) / F.col("n")).alias("wait")).orderBy("wait").limit(most + 1).toPandas()
+    if not len(drawn):
+        return np.zeros((0, 0)), np.zeros(0)
+    weight = drawn["n"].to_numpy(float)
+    if len(drawn) > most:
+        drawn, weight = drawn[:most], weight[:most] / -np.expm1(-weight[:most] * drawn["wait"].iloc[-1])
+    return np.stack(drawn["features"].to_numpy()), weight / weight.sum()
+
+
+def _prior_from(good: Sample, unlabelled: Sample) -> float:
+    """The share of good texts among the unlabelled, when only good ones are labelled.
+
+    Wherever good texts lie, at least their part of the unlabelled texts lies too. So the share is at
+    most that of the unlabelled texts above a score, divided by that of the good ones above it. The
+    least such bound counts, among scores that a fifth of the good texts reach.
+    """
+    model = QualityModel(good, unlabelled, 0.5)
+    own, all_scores = model.score(good[0]), model.score(unlabelled[0])
+    cuts = np.quantile(own, np.arange(1, 17) / 20)
+    return min(unlabelled[1][all_scores >= cut].sum() / good[1][own >= cut].sum() for cut in cuts)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` for every row of ``docs``.
 
-    ``labels`` (``doc_id``, ``quality`` 1 or 0) names the trusted good texts; their share among the
-    labelled ones is the class prior. Labels that are null or contradict each other are
+    ``labels`` (``doc_id``, ``quality`` 1 or 0) names the trusted good texts. The class prior is their share
+    among the labelled ones, or an estimate from both samples if none is labelled 0. Labels that are null or contradict each other are
     ignored. Null and empty texts are scored as texts of no words. Without any good
     example every score is the prior.
     """
@@ -128,14 +156,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_
     measured = docs.select("doc_id", "text").mapInArrow(_measure, "doc_id long, features array<double>").checkpoint()
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
-    counts = known.agg(F.avg("quality")).first()[0]
-    prior = min(0.98, max(0.02, 0.5 if counts is None else float(counts)))
+    share = known.agg(F.avg("quality")).first()[0]
     good = _sample(measured.join(known.where("quality = 1").select("doc_id"), "doc_id", "left_semi"), most_examples)
     unlabelled = _sample(measured, most_examples)
-    if not len(good):
+    if share == 1 and len(good[0]):
+        share = _prior_from(good, unlabelled)
+    prior = min(0.98, max(0.02, 0.5 if share is None else float(share)))
+    if not len(good[0]):
         scored = measured.select("doc_id", F.lit(prior).alias("score"))
     else:
-        model, width = QualityModel(good, unlabelled, prior), good.shape[1]
+        model, width = QualityModel(good, unlabelled, prior), good[0].shape[1]
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
