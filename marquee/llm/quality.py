@@ -114,20 +114,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, most: int) -> Sample:
-    """At most ``most`` distinct feature rows, and the share of all rows that each stands for.
+    """About ``most`` distinct feature rows or fewer, and the share of all rows that each stands for.
 
-    Equal rows count as one with a weight. The more copies a row has, the likelier it is drawn, so a
-    text with a large part of the corpus is always there, once. Rows are drawn by a hash, in the order of
-    exponential waiting times; the first one left out tells how likely each was, which corrects the weights.
+    Equal rows count as one with a weight. A row with n copies is drawn, by a hash, as likely as one of n
+    independent draws succeeds, so a text with a large part of the corpus is always there, once. Dividing
+    by that chance corrects the weights.
     """
     chance = (F.shiftrightunsigned(F.xxhash64("features"), 11) + 0.5) / 2.0 ** 53
-    drawn = rows.groupBy("features").agg(F.count("*").alias("n")) \
-        .select("features", "n", (-F.log(chance) / F.col("n")).alias("wait")).orderBy("wait").limit(most + 1).toPandas()
+    rate = most / max(1, rows.count())
+    drawn = rows.groupBy("features").agg(F.count("*").alias("n"))
+    if rate < 1:
+        drawn = drawn.where(-F.log(chance) < rate * F.col("n"))
+    drawn = drawn.toPandas()
     if not len(drawn):
         return np.zeros((0, 0)), np.zeros(0)
     weight = drawn["n"].to_numpy(float)
-    if len(drawn) > most:
-        drawn, weight = drawn[:most], weight[:most] / -np.expm1(-weight[:most] * drawn["wait"].iloc[-1])
+    if rate < 1:
+        weight /= -np.expm1(-weight * rate)
     return np.stack(drawn["features"].to_numpy()), weight / weight.sum()
 
 

@@ -26,7 +26,7 @@ def test_copies_neither_flood_nor_leave_the_sample(spark):
     """A text with half of all rows is drawn once and stands for half of them."""
     rows = spark.range(200_000).selectExpr("array(if(id % 2 = 0, -1D, double(id)), 1D) features")
     features, share = _sample(rows, 500)
-    assert len(features) == 500 == len({tuple(row) for row in features})
+    assert 200 < len(features) < 300 and len({tuple(row) for row in features}) == len(features)
     assert 0.4 < share[features[:, 0] == -1].sum() < 0.6
     features, share = _sample(rows.limit(0), 500)
     assert not len(features) and not len(share)
