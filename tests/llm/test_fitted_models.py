@@ -30,8 +30,8 @@ def test_copies_neither_flood_nor_leave_the_sample(spark):
     assert 0.4 < share[features[:, 0] == -1].sum() < 0.6
     features, share = _sample(rows.limit(0), 500)
     assert not len(features) and not len(share)
-    features, share = _sample(rows.where("features[0] < 100"), 500)
-    assert len(features) == 51 and abs(share.sum() - 1) < 1e-9
+    features, share = _sample(rows.where("features[0] < 0 or features[0] >= 199000").where("features[0] >= 0"), 500)
+    assert len(features) == 500 and np.allclose(share, 1 / 500)
 
 
 def test_positive_labels_alone_set_the_prior(spark):
