@@ -9,7 +9,7 @@ DataFrames (or starts a streaming query) so that Catalyst plans the work.
 Subpackages:
 
 * ``functions`` - column expressions (parsing, validation, text, formatting).
-* ``sources``   - table loaders, file and JDBC readers/writers, keyed upserts.
+* ``sources``   - table loaders, file and JDBC readers/writers, tables kept by micro-batches.
 * ``operators`` - cleaning, splitting, modelling, ranking, metrics, reports.
 * ``streaming`` - ingest and stateful streaming jobs.
 * ``plans``     - end-to-end jobs that take a folder of tables.
