@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,9 @@ from pyspark.sql.types import StructType
 
 from marquee.llm.fingerprints import slices, text_bytes
 
-# The session setting that holds the secret key. Without it a public default is used,
-# which links equal values but protects nothing.
+# The session setting that holds the secret key. A session without one gets a random key,
+# so its pseudonyms can't be linked with those of other sessions, nor reversed by anyone.
 KEY_SETTING = "spark.marquee.pseudonymKey"
-PUBLIC_KEY = "marquee"
 FEISTEL_ROUNDS = 8
 
 ADDRESS = re.compile(r"(?<![\w.+%-])([A-Za-z0-9_.+%-]+)(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
@@ -33,10 +33,27 @@ ADDRESS = re.compile(r"(?<![\w.+%-])([A-Za-z0-9_.+%-]+)(@[A-Za-z0-9-]+(?:\.[A-Za
 SECRET = re.compile(r"((?:token|secret|key|password)\s*[=:]\s*[\"'])([0-9a-f]{16,}|[0-9A-F]{16,})(?=[\"'])", re.I)
 IP = re.compile(r"(?<![\w.])(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})(?!\.?\d|[A-Za-z_])")
 DATE = re.compile(r"(?<![\w/.-])(?:(\d{4})(-)(\d\d)-(\d\d)|(\d\d)([/.])(\d\d)\6(\d{4}))(?![/.-]?\w)")
-PHONE = re.compile(r"(?<![\w+])(\+\d{1,3})((?:[ .-]?\(?\d{2,4}\)?){2,5})(?!\w)")
+PHONE = re.compile(r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)")
 # Cards may have other numbers next to them, so this takes whole rows of digit groups.
 CARDS = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![.-]?\w)")
 GROUP = re.compile(r"\d+")
+# Country codes of one and of two digits; all others have three.
+SHORT_COUNTRY_CODES = {
+    "1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48", "49",
+    "51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84", "86",
+    "90", "91", "92", "93", "94", "95", "98"}
+# The first four digits of card numbers, by how many digits the number has: from, to.
+ISSUERS = {
+    13: [(4000, 4999)],
+    14: [(3000, 3059), (3600, 3699), (3800, 3999)],
+    15: [(3400, 3499), (3700, 3799)],
+    16: [(2221, 2720), (3528, 3589), (4000, 4999), (5000, 5099), (5100, 5599), (5600, 5899), (6000, 6999)],
+    17: [(6000, 6999)],
+    18: [(6000, 6999)],
+    19: [(4000, 4999), (5000, 5099), (5600, 5899), (6000, 6999)],
+}
+# How card numbers are written in groups.
+GROUPINGS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 3, 3, 3)}
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -74,28 +91,25 @@ def luhn_digit(digits: str) -> str:
 
 
 def card_places(row: str) -> list[tuple[int, int]]:
-    """Where cards of 13 to 19 digits may be in a row of digit groups, the likeliest first.
+    """Where a row of digit groups has numbers that an issuer could have given out.
 
-    Undivided numbers come first, then groups as cards have them: four digits or more, then
-    three or more each. Smaller groups count only if they fill the row from its start, or
-    from the end of such a place: among all their runs some would be valid by chance.
+    They are undivided or grouped as on cards; the undivided ones come first.
     """
-    groups = [m.span() for m in GROUP.finditer(row)]
-    places, free = [], 0
-    for i, (start, end) in enumerate(groups):
-        digits, usual, found = 0, end - start >= 4, []
-        for j in range(i, len(groups)):
-            width = groups[j][1] - groups[j][0]
-            digits, usual = digits + width, usual and (j == i or width >= 3)
-            if digits > 19:
-                break
-            if digits >= 13:
-                found.append((0 if j == i else 1 if usual else 2, -digits, start, groups[j][1], j))
-        places += [p for p in found if p[0] < 2]
-        if i >= free and found:
-            places += [p for p in found[-1:] if p[0] == 2]
-            free = found[-1][4] + 1
-    return [(start, end) for _, _, start, end, _ in sorted(places)]
+    groups, places = [m.span() for m in GROUP.finditer(row)], []
+    for i, (start, _) in enumerate(groups):
+        for n in (1, 3, 4, 5):
+            widths = tuple(to - at for at, to in groups[i:i + n])
+            if len(widths) < n or n > 1 and widths not in GROUPINGS:
+                continue
+            first = int(row[start:start + 4]) if widths[0] >= 4 else 0
+            if any(low <= first <= high for low, high in ISSUERS.get(sum(widths), [])):
+                places.append((n > 1, -sum(widths), start, groups[i + n - 1][1]))
+    return [(start, end) for _, _, start, end in sorted(places)]
+
+
+def country_code(digits: str) -> str:
+    """The country code that an international phone number starts with."""
+    return next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_COUNTRY_CODES), digits[:3])
 
 
 def _refill(form: str, digits: str) -> str:
@@ -156,15 +170,16 @@ class Pseudonymizer:
         return fresh.isoformat() if match[1] else fresh.strftime(f"%d{match[6]}%m{match[6]}%Y")
 
     def phone(self, match: re.Match) -> str:
-        """International numbers of 8 to 15 digits; the country code stays."""
-        digits = re.sub(r"\D", "", match[2])
-        if not 8 <= len(digits) + len(match[1]) - 1 <= 15:
+        """International numbers of 8 to 15 digits, however they are divided; the country code stays."""
+        digits = re.sub(r"\D", "", match[0])
+        if not 8 <= len(digits) <= 15:
             return match[0]
         self.found += 1
-        return match[1] + _refill(match[2], self._digits(digits, f"phone{match[1]}"))
+        code = country_code(digits)
+        return _refill(match[0], code + self._digits(digits[len(code):], f"phone+{code}"))
 
     def cards(self, match: re.Match) -> str:
-        """Numbers with a valid check digit, which the pseudonyms have too."""
+        """Numbers with a valid check digit, which the pseudonyms have too; the issuer's four digits stay."""
         row, taken = match[0], bytearray(len(match[0]))
         out = list(row)
         for start, end in card_places(row):
@@ -173,7 +188,7 @@ class Pseudonymizer:
                 continue
             self.found += 1
             taken[start:end] = b"\1" * (end - start)
-            fresh = self._digits(digits[:-1], "card")
+            fresh = digits[:4] + self._digits(digits[4:-1], f"card{digits[:4]}")
             out[start:end] = _refill(row[start:end], fresh + luhn_digit(fresh))
         return "".join(out)
 
@@ -216,7 +231,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, PUBLIC_KEY)
+    """The session's secret key; one is drawn and kept in the session's settings if there is none."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

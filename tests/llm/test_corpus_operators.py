@@ -23,7 +23,7 @@ from marquee.llm.mixing import mix_sources
 from marquee.llm.near_dup import least_agreeing, near_duplicate_groups
 from marquee.llm.packing import best_fit_decreasing, least_sequences, pack_documents
 from marquee.llm.passages import remove_repeated_passages
-from marquee.llm.pseudonyms import Permutation, Pseudonymizer, luhn_digit, pseudonymize
+from marquee.llm.pseudonyms import KEY_SETTING, Permutation, Pseudonymizer, luhn_digit, pseudonymize, session_key
 from marquee.llm.quality import score_quality
 from marquee.llm.sketch import band_rows
 from marquee.llm.top_k import top_products
@@ -265,7 +265,26 @@ def test_cards_next_to_other_numbers(text, card):
 def test_rows_of_small_numbers_are_no_cards():
     rng = np.random.default_rng(5)
     rows = [" ".join(map(str, rng.integers(1, 100, 10))) for _ in range(1000)]
-    assert sum(Pseudonymizer("secret").replace(row) != row for row in rows) < 200
+    rows += [" ".join(map(str, rng.integers(1900, 2100, 8))) for _ in range(1000)]
+    assert [Pseudonymizer("secret").replace(row) for row in rows] == rows
+
+
+@pytest.mark.parametrize("forms", [
+    ["+15550109999", "+1 555 010 9999", "+1 (555) 010-9999", "+1-555-010-9999"],
+    ["+493012345678", "+49 30 1234 5678", "+49 (30) 12345678"],
+    ["+351212345678", "+351 21 234 5678", "+351 212 345 678"]])
+def test_phones_are_linked_in_every_spelling(forms):
+    fresh = [Pseudonymizer("secret").replace(form) for form in forms]
+    assert len({re.sub(r"\D", "", f) for f in fresh}) == 1 and not set(fresh) & set(forms)
+    assert [re.sub(r"\d", "0", f) for f in fresh] == [re.sub(r"\d", "0", f) for f in forms]
+
+
+def test_sessions_draw_a_secret_key(spark):
+    spark.conf.unset(KEY_SETTING)
+    key = session_key(spark)
+    assert len(key) == 64 and session_key(spark) == key
+    spark.conf.unset(KEY_SETTING)
+    assert session_key(spark) != key
 
 
 def test_languages_on_unseen_words(spark):
