@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import parse
 from marquee.functions.format import is_train as train_side
+from marquee.session import ensure_checkpoint_dir
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
@@ -114,3 +115,45 @@ def combined_ratings(valid_history: DataFrame, accepted_stream: DataFrame) -> Da
     return (valid_history.select(*RATING_COLUMNS).withColumn("source", F.lit("history"))
             .unionByName(accepted_stream.select(*RATING_COLUMNS)
                          .withColumn("source", F.lit("stream"))))
+
+
+def dense_core(ratings: DataFrame, least: int = 20) -> DataFrame:
+    """The largest part of ``ratings`` in which every user and every title has ``least`` rows.
+
+    ``ratings`` holds one row per (userId, movieId). Leaving out a title can bring its users below the
+    minimum and the other way round, so both are left out in turn until nothing changes. A turn counts rows
+    with partial sums before the shuffle and writes what is left to the checkpoint folder.
+    """
+    ensure_checkpoint_dir(ratings.sparkSession)
+    core = ratings.checkpoint()
+    size, left = None, core.count()
+    while left != size:
+        for side in ("userId", "movieId"):
+            thin = core.groupBy(side).agg(F.count("*").alias("n")).where(F.col("n") < least).select(side)
+            core = core.join(thin, side, "left_anti")
+        core = core.select(ratings.columns).checkpoint()
+        size, left = left, core.count()
+    return core
+
+
+def delivered_ratings(accepted: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct accepted rating with its lines and its equal rows in ``history``.
+
+    ``day`` is the day it first landed. ``n_lost`` lines have no row, ``n_surplus`` rows have no line.
+    Re-deliveries are counted before the join, so a line sent a million times is one row there.
+    """
+    lines = accepted.select(F.col("userId").cast("long").alias("userId"), F.col("movieId").cast("long").alias("movieId"),
+                            "rating", "timestamp", "landed_at") \
+        .groupBy(*RATING_COLUMNS).agg(F.count("*").alias("n_lines"), F.to_date(F.min("landed_at")).alias("day"))
+    held = history.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("n_rows"))
+    missing = F.col("n_lines") - F.coalesce("n_rows", F.lit(0))
+    return lines.join(held, RATING_COLUMNS, "left").select(
+        *RATING_COLUMNS, "day", "n_lines", F.greatest(missing, F.lit(0)).alias("n_lost"),
+        F.greatest(-missing, F.lit(0)).alias("n_surplus"))
+
+
+def repaired_ratings(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``history`` with one row for every accepted line; rows equal to no line stay as they are."""
+    others = history.select(*RATING_COLUMNS).join(delivered, RATING_COLUMNS, "left_anti")
+    each = delivered.withColumn("line", F.explode(F.sequence(F.lit(1).cast("long"), "n_lines")))
+    return others.unionByName(each.select(*RATING_COLUMNS))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from marquee.operators import cleaning, features, ranking
 from marquee.plans.sql_common import (ACCEPTED_SUBMISSIONS, CURRENT_RATINGS,
                                       PARSED_SUBMISSIONS, SPLIT_RATINGS, VALID_RATINGS)
-from marquee.session import new_run_dir
-from marquee.sources import tables
+from marquee.session import ensure_checkpoint_dir, new_run_dir
+from marquee.sources import files, tables
+from marquee.sources.store import Store, new_store
 
 
 def valid_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,3 +183,34 @@ FROM (SELECT *, CASE WHEN reason IS NULL
       FROM ({PARSED_SUBMISSIONS}) p) d
 GROUP BY 1
 """
+
+
+def dense_core_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings without thin evidence: 20 titles for every user and 20 raters for every title."""
+    return cleaning.dense_core(cleaning.current_ratings(valid_history(spark, tables_dir)).select(
+        F.col("userId").cast("long").alias("userId"), F.col("movieId").cast("long").alias("movieId"), "rating", "timestamp"))
+
+
+def repair_ratings_table(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Report accepted lines that the history lost or holds too often, by the day they landed.
+
+    The table ``repaired_ratings`` of the store is replaced by the history with every accepted line once.
+    """
+    ensure_checkpoint_dir(spark)
+    st = store or new_store(spark, "repaired-ratings")
+    history = tables.rating_history(spark, tables_dir)
+    delivered = cleaning.delivered_ratings(accepted_lines(spark, tables_dir), history).checkpoint()
+    files.table_overwrite(cleaning.repaired_ratings(history, delivered), st.table("repaired_ratings"))
+    return delivered.groupBy("day").agg(*[F.sum(n).alias(n) for n in ("n_lines", "n_lost", "n_surplus")])
+
+
+REPAIR_RATINGS_TABLE_SQL = f"""
+WITH lines AS (SELECT userId, movieId, rating, "timestamp", count(*) AS n, min(landed_at) AS landed
+               FROM ({ACCEPTED_SUBMISSIONS}) a GROUP BY ALL),
+held AS (SELECT userId, movieId, rating, "timestamp", count(*) AS h FROM rating_history GROUP BY ALL)
+SELECT CAST(landed AT TIME ZONE 'UTC' AS DATE) AS day, CAST(sum(n) AS BIGINT) AS n_lines,
+       CAST(sum(greatest(n - coalesce(h, 0), 0)) AS BIGINT) AS n_lost,
+       CAST(sum(greatest(coalesce(h, 0) - n, 0)) AS BIGINT) AS n_surplus
+FROM lines LEFT JOIN held USING (userId, movieId, rating, "timestamp")
+GROUP BY 1
+"""
