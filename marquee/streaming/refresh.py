@@ -201,7 +201,7 @@ def refresh_users(stream_sums: DataFrame, batch_id: int, folder: str, reg_param:
         vectors = totals.mapInPandas(_solver(rank, reg_param), "id int, features array<float>")
         with files.scratch_folder(spark, folder) as scratch:
             scoring = model_with_users(spark, f"{folder}/{OWN_MODEL}", vectors, scratch)
-            flat = model.flatten_recs(scoring.recommendForAllUsers(k)).drop("pos")
+            flat = model.flatten_recs(model.recommend_top_k(scoring, k)).drop("pos")
             rows = ranking.enrich_with_catalog(flat, catalog).select(*SNAPSHOT_COLUMNS)
             batches.write_batch(rows, f"{folder}/{REFRESHED}", batch_id, NEWEST)
     finally:
