@@ -107,3 +107,8 @@ def test_solver_respects_bounds():
     b = np.array([-1.0, 1.0])
     x = refresh.solve_nonnegative(np.stack([a, np.eye(2)]), np.stack([b, -b]))
     assert x[0] == pytest.approx([0.0, 1.0]) and x[1] == pytest.approx([1.0, 0.0])
+
+
+def test_fit_deletes_its_shuffle_files_on_the_way():
+    # Spark ML deletes them at each checkpoint, so one must fall well within a fit.
+    assert 1 <= model.als_estimator().getCheckpointInterval() <= model.MAX_ITER // 3
