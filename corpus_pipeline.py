@@ -31,7 +31,7 @@ KNOWN = ("doc_id", "text", "lang", "source", "n_chars")
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The known columns, and all others in one, so that their names clash with none of a stage."""
     others = [docs[f"`{name}`"] for name in docs.columns if name not in KNOWN]
-    return docs.select(*KNOWN, *([F.struct(*others).alias("others")] if others else []))
+    return docs.select(*[name for name in KNOWN if name in docs.columns], *([F.struct(*others).alias("others")] if others else []))
 
 
 def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
