@@ -119,11 +119,11 @@ def windows(words: Spans, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(code), np.arange(n) + size <= stop
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about SLICE_BYTES of text at most."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``most`` bytes of text at most."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(size.astype(np.int64)) // SLICE_BYTES
+        group = np.cumsum(size.astype(np.int64)) // most
         edges = np.flatnonzero(np.diff(group)) + 1
         for low, high in zip([0, *edges], [*edges, batch.num_rows], strict=True):
             if high > low:

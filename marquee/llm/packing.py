@@ -26,6 +26,8 @@ from marquee.session import ensure_checkpoint_dir
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 SHARD_PIECES = 50_000
+# Text bytes tokenised at once; the arrays for them take many times as much memory.
+TOKENISED_BYTES = 1 << 20
 # A sequence with more free places than this is opened again when its shard has a gap.
 LOOSE_TOKENS = 8
 ROUNDS = 4
@@ -35,7 +37,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _pieces(batches: Iterator[pa.RecordBatch], folder: str, capacity: int) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(folder)
-    for batch in slices(batches):
+    for batch in slices(batches, most=TOKENISED_BYTES):
         ids, first = encoder.encode(*text_bytes(batch.column("text")), END_OF_TEXT)
         size = np.diff(first)
         count = -(-size // capacity)

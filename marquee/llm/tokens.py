@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 
 import numpy as np
 import tiktoken
@@ -14,7 +15,7 @@ from marquee.llm.fingerprints import run_codes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_MARK = "<|endoftext|>"
 # Distinct words remembered by a worker.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 # A blank before one of these bytes always starts a token: they begin neither white
 # space nor any of the characters whose lead byte white space shares.
@@ -36,12 +37,13 @@ class PieceEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={END_MARK: len(ranks)})
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, bytes] = {}
 
-    def _ids(self, word: str) -> list[int]:
+    def _ids(self, word: str) -> bytes:
+        """A word's ids as 32-bit numbers, which take a fraction of a list's memory."""
         if END_MARK in word:
-            return self.encoding.encode(word, allowed_special="all")
-        return self.encoding.encode_ordinary(word)
+            return array("I", self.encoding.encode(word, allowed_special="all")).tobytes()
+        return array("I", self.encoding.encode_ordinary(word)).tobytes()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids, each row closed by ``end``, and the index of each row's first id."""
@@ -63,8 +65,8 @@ class PieceEncoder:
             if ids is None:
                 ids = self.known[key] = self._ids(text[low:high].decode("utf-8", "replace"))
             found.append(ids)
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.uint32)
         begin = np.cumsum(size) - size
         length = size[which]
         row = np.searchsorted(offsets, start, "right") - 1
