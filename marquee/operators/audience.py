@@ -24,7 +24,8 @@ def trending_titles(valid: DataFrame, catalog: DataFrame, k: int = 10) -> DataFr
     A month in which nobody rated the title counts as 0. Users count once a month, so their repeats
     are dropped before the shuffle; the catalogue is joined to the ranked rows alone.
     """
-    raters = dated_ratings(valid).select("movieId", "month", "userId").distinct() \
+    # Counted apart from dropping repeats, so that no task holds the tables of both.
+    raters = dated_ratings(valid).select("movieId", "month", "userId").distinct().repartition("movieId", "month") \
         .groupBy("movieId", "month").agg(F.count("*").alias("n_users"))
     before = Window.partitionBy("movieId").orderBy("month")
     follows = F.lag("month").over(before) == F.add_months("month", -1)

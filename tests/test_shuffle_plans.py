@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
+from marquee.operators.audience import trending_titles
 from marquee.operators.ranking import title_mean_top_k
 
 TIME = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
@@ -28,3 +30,11 @@ def test_title_means_are_joined_without_sorting_all_pairs(ratings):
     found = title_mean_top_k(ratings, 1)
     assert "SortMergeJoin" not in plan(found)
     assert sorted(map(tuple, found.collect())) == [(1, 10, 4.5, 1), (2, 11, 3.5, 1)]
+
+
+def test_trending_titles_drop_repeats_and_count_in_different_tasks(spark, ratings):
+    catalog = spark.createDataFrame([(10, "Ten")], "movieId long, title string")
+    found = trending_titles(ratings, catalog)
+    assert re.search(r"Exchange hashpartitioning\(movieId#\d+, month#\d+, \d+\), REPARTITION", plan(found))
+    month = dt.date(2026, 1, 1)
+    assert sorted(map(tuple, found.collect())) == [(month, 1, 11, None, 2, 2), (month, 2, 10, "Ten", 1, 1)]
