@@ -29,10 +29,14 @@ def popular_unseen(valid: DataFrame, runs: list[dt.datetime], k: int = 10) -> Da
     counts = seen.groupBy("run", "movieId").agg(F.count("*").alias("n_users"))
     by_raters = Window.partitionBy("run").orderBy(F.desc("n_users"), "movieId")
     ranking = counts.select("run", "movieId", F.row_number().over(by_raters).alias("rank"))
+    # One row a title with its ranks in all runs, so that a pair travels once and not once a run.
+    ranks = ranking.groupBy("movieId").agg(F.array(*(F.max(F.when(F.col("run") == F.lit(run), F.col("rank"))) for run in runs)).alias("ranks"))
+    ranked = first.join(ranks, "movieId").select("userId", "first", "ranks").repartition("userId") \
+        .select("userId", "first", F.explode(F.arrays_zip(_times(runs).alias("run"), F.col("ranks").alias("rank"))).alias("at")) \
+        .select("userId", "first", "at.run", "at.rank").where("run > first")
     own = Window.partitionBy("run", "userId").orderBy("rank")
     # How many unseen titles stand before each seen one; from k on it can't move the list.
-    gaps = seen.join(ranking, ["run", "movieId"]) \
-        .select("run", "userId", (F.col("rank") - F.row_number().over(own)).alias("gap"))
+    gaps = ranked.select("run", "userId", (F.col("rank") - F.row_number().over(own)).alias("gap"))
     users = gaps.groupBy("run", "userId").agg(F.array(*(F.count_if(F.col("gap") < j) for j in range(1, k + 1))).alias("moved"))
     places = users.select("run", "userId", F.posexplode("moved").alias("j", "moved")) \
         .select("run", "userId", (F.col("j") + 1).alias("pos"), (F.col("j") + 1 + F.col("moved")).alias("rank"))

@@ -9,6 +9,7 @@ import pytest
 
 from marquee.operators.audience import trending_titles
 from marquee.operators.ranking import title_mean_top_k
+from marquee.operators.uptake import popular_unseen
 
 TIME = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -38,3 +39,10 @@ def test_trending_titles_drop_repeats_and_count_in_different_tasks(spark, rating
     assert re.search(r"Exchange hashpartitioning\(movieId#\d+, month#\d+, \d+\), REPARTITION", plan(found))
     month = dt.date(2026, 1, 1)
     assert sorted(map(tuple, found.collect())) == [(month, 1, 11, None, 2, 2), (month, 2, 10, "Ten", 1, 1)]
+
+
+def test_popular_unseen_titles_shuffle_a_pair_once_for_all_runs(ratings):
+    runs = [dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc) for month in (2, 3)]
+    found = popular_unseen(ratings, runs, 1)
+    assert not re.search(r"Exchange hashpartitioning\(run#\d+, userId#\d+", plan(found))
+    assert sorted((row.run.month, row.userId, row.pos, row.movieId) for row in found.collect()) == [(2, 2, 1, 10), (3, 2, 1, 10)]
