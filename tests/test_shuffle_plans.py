@@ -33,6 +33,12 @@ def test_title_means_are_joined_without_sorting_all_pairs(ratings):
     assert sorted(map(tuple, found.collect())) == [(1, 10, 4.5, 1), (2, 11, 3.5, 1)]
 
 
+def test_best_rated_titles_are_found_without_a_table_of_all_pairs(ratings):
+    found = title_mean_top_k(ratings.union(ratings), 2)
+    assert "keys=[userId" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [(1, 10, 4.5, 1), (1, 11, 3.5, 2), (2, 11, 3.5, 1)]
+
+
 def test_trending_titles_drop_repeats_and_count_in_different_tasks(spark, ratings):
     catalog = spark.createDataFrame([(10, "Ten")], "movieId long, title string")
     found = trending_titles(ratings, catalog)
