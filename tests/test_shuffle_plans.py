@@ -10,6 +10,7 @@ import pytest
 from marquee.operators.audience import trending_titles
 from marquee.operators.ranking import title_mean_top_k
 from marquee.operators.uptake import popular_unseen
+from marquee.session import configure
 
 TIME = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -39,6 +40,11 @@ def test_best_rated_titles_are_found_without_a_table_of_all_pairs(ratings):
     assert sorted(map(tuple, found.collect())) == [(1, 10, 4.5, 1), (1, 11, 3.5, 2), (2, 11, 3.5, 1)]
 
 
+def test_partitions_of_shuffled_ratings_stay_small(spark):
+    configure(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
 def test_trending_titles_drop_repeats_and_count_in_different_tasks(spark, ratings):
     catalog = spark.createDataFrame([(10, "Ten")], "movieId long, title string")
     found = trending_titles(ratings, catalog)
