@@ -50,3 +50,19 @@ def test_parts_scan_skips_markers(spark, tmp_path):
     files.parquet_publish(df, folder, partitions=4)
     assert (tmp_path / "snapshot" / "_SUCCESS").exists()
     assert files.parquet_parts_scan(spark, folder).count() == 100
+
+
+def test_a_larger_snapshot_is_sorted_in_more_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    folder = str(tmp_path / "snapshot")
+    try:
+        spark.conf.set(size, "1m")
+        users = spark.range(1_000_000).select(F.hash("id").alias("userId"), F.rand(1).alias("score"))
+        files.parquet_publish(users, folder)
+    finally:
+        spark.conf.set(size, before)
+    ends = files.parquet_parts_scan(spark, folder).groupBy(F.input_file_name()) \
+        .agg(F.min("userId").alias("low"), F.max("userId").alias("high")).orderBy("low").collect()
+    assert len(ends) > spark.sparkContext.defaultParallelism
+    assert all(one.high < other.low for one, other in zip(ends, ends[1:]))
