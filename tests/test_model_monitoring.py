@@ -34,6 +34,24 @@ def test_backtest_never_sees_later_ratings(spark, sf001):
     assert modeling.backtest_quarter(valid, dt.date(1950, 1, 1)) == (dt.date(1950, 1, 1), 0, 0, 0, None, None)
 
 
+def test_backtest_counts_all_quarters_in_one_pass(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    ratings = spark.createDataFrame([(1, 10, 4.0, dt.datetime(2025, 5, 1)), (2, 10, 3.0, dt.datetime(2025, 6, 1))],
+                                    "userId int, movieId int, rating double, timestamp timestamp")
+    monkeypatch.setattr(modeling, "valid_history", lambda *_: ratings.mapInPandas(counted, ratings.schema))
+    quarters = [dt.date(2025, 1, 1), dt.date(2025, 4, 1), dt.date(2025, 7, 1)]
+    found = modeling.model_backtest(spark, "unused", quarters).orderBy("quarter_start").collect()
+    assert list(map(tuple, found)) == [(quarters[0], 0, 0, 0, None, None), (quarters[1], 0, 2, 0, None, None),
+                                       (quarters[2], 2, 0, 0, None, None)]
+    assert read.value == 2
+
+
 def test_scheduled_runs_add_up(spark, sf001, scratch):
     store = open_store(scratch)
     runs = [modeling.scheduled_training_run(spark, sf001, store).first() for _ in range(2)]
